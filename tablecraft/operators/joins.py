@@ -85,7 +85,7 @@ def fill_from_siblings(
     k, v, rid = quote(key), quote(col), quote(row_id)
     donors = (
         df.filter(F.col(v).isNotNull() & F.col(k).isNotNull())
-        .groupBy(collated(k, collation).alias("_fill_key"))
+        .groupBy(collated(key, collation).alias("_fill_key"))
         .agg(F.min(F.struct(F.col(rid).alias("id"), F.col(v).alias("val"))).alias("_donor"))
     )
     present = df.filter(F.col(v).isNotNull())
