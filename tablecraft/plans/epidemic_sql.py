@@ -5,6 +5,8 @@ run these statements and compare them with the Spark jobs; they are specificatio
 not part of the Spark execution path.
 """
 
+from tablecraft.plans.profile_sql import null_profile_sql
+
 # Text report date -> DATE: d/m/yy with one- or two-digit day and month; 00-69 -> 20xx.
 _SHORT_DATE = """CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN
   CAST(try_strptime(split_part(date, '/', 1) || '/' || split_part(date, '/', 2) || '/' ||
@@ -166,3 +168,20 @@ WITH d AS ({DATED_DEATHS}),
 g AS (SELECT *, COUNT(*) AS c FROM d WHERE date IS NOT NULL GROUP BY ALL)
 SELECT location, date, CAST(SUM(c) AS BIGINT) AS n, COUNT(*) AS versions FROM g
 GROUP BY location, date HAVING SUM(c) > 1"""
+
+# (name, is_floating) of the raw tables' columns, in table order.
+DEATHS_COLUMNS = [
+    ("iso_code", False), ("continent", False), ("location", False), ("date", False), ("population", False),
+    ("total_cases", False), ("new_cases", False), ("new_cases_smoothed", True), ("total_deaths", False),
+    ("new_deaths", False), ("new_deaths_smoothed", True), ("reproduction_rate", True), ("icu_patients", False),
+    ("hosp_patients", False),
+]
+VACCINATIONS_COLUMNS = [
+    ("iso_code", False), ("continent", False), ("location", False), ("date", False), ("total_tests", False),
+    ("new_tests", False), ("positive_rate", True), ("total_vaccinations", False), ("people_vaccinated", False),
+    ("people_fully_vaccinated", False), ("new_vaccinations", False),
+]
+
+DEATHS_NULL_PROFILE = null_profile_sql("outbreak_deaths", DEATHS_COLUMNS)
+
+VACCINATIONS_NULL_PROFILE = null_profile_sql("outbreak_vaccinations", VACCINATIONS_COLUMNS)

@@ -5,6 +5,8 @@ accents use lower(strip_accents(...)). The tests run these statements against th
 Spark jobs.
 """
 
+from tablecraft.plans.profile_sql import corr_pairs_sorted_sql, null_profile_sql, schema_profile_sql
+
 
 def _ci(x: str) -> str:
     return f"lower(strip_accents({x}))"
@@ -195,3 +197,23 @@ SELECT DISTINCT {RAW_COLUMNS} FROM parcel_sales p
 WHERE p.UniqueID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.UniqueID = p.UniqueID)"""
 
 PROPERTY_SALES_REFRESH = cleaned(f"({PROPERTY_SALES_UPSERT})")
+
+# (name, is_floating) of the raw and cleaned sale columns, in table order.
+RAW_SALE_COLUMNS = [(c, c in ("Acreage", "LandValue", "BuildingValue", "TotalValue", "YearBuilt", "Bedrooms",
+                              "FullBath", "HalfBath")) for c in RAW_COLUMNS.split(", ")]
+CLEAN_SALE_COLUMNS = [
+    (c, c in ("Acreage", "LandValue", "BuildingValue", "TotalValue", "YearBuilt", "Bedrooms", "FullBath", "HalfBath"))
+    for c in ["UniqueID", "ParcelID", "LandUse", "SalePrice", "LegalReference", "SoldAsVacant", "OwnerName",
+              "Acreage", "LandValue", "BuildingValue", "TotalValue", "YearBuilt", "Bedrooms", "FullBath",
+              "HalfBath", "DateSale", "Property_Address", "Property_City", "Owner_Address", "Owner_City",
+              "Owner_State"]
+]
+NUMERIC_SALE_COLUMNS = [(c, fl) for c, fl in RAW_SALE_COLUMNS if fl or c == "UniqueID"]
+
+PARCEL_SALES_NULL_PROFILE = null_profile_sql("parcel_sales", RAW_SALE_COLUMNS)
+
+PARCEL_SALES_SCHEMA_PROFILE = schema_profile_sql("parcel_sales")
+
+PARCEL_VALUE_CORRELATIONS = corr_pairs_sorted_sql("parcel_sales", NUMERIC_SALE_COLUMNS)
+
+CLEANED_SALES_NULL_PROFILE = null_profile_sql(f"({PROPERTY_SALES_CLEANING})", CLEAN_SALE_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duckdb_rows
 from tablecraft.jobs import epidemic as jobs
 from tablecraft.plans import epidemic_sql as sql
 
@@ -43,3 +43,22 @@ def test_matches_reference_sql(spark, sf_dir, name, statement):
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
+
+
+PROFILES = [
+    ("deaths_null_profile", sql.DEATHS_NULL_PROFILE),
+    ("vaccinations_null_profile", sql.VACCINATIONS_NULL_PROFILE),
+]
+
+
+@pytest.mark.parametrize("name,statement", PROFILES, ids=[c[0] for c in PROFILES])
+def test_profiles_match_reference_sql(spark, odd_dir, name, statement):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
+
+
+def test_location_counts_within_five_percent(spark, odd_dir):
+    got = {r["date"]: r["locations"] for r in jobs.location_count_approx(spark, odd_dir).collect()}
+    _, exact = duckdb_rows(odd_dir, f"SELECT date, COUNT(DISTINCT location) FROM ({sql.DATED_DEATHS}) GROUP BY date")
+    assert len(got) == len(exact)
+    for day, n in exact:
+        assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duckdb_rows
 from tablecraft.jobs import property_sales as jobs
 from tablecraft.plans import property_sales_sql as sql
+from tablecraft.plans.profile_sql import present
 
 CASES = [
     ("sale_date_standardize", sql.SALE_DATE_STANDARDIZE),
@@ -38,3 +39,23 @@ def test_matches_reference_sql(spark, sf_dir, name, statement):
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
+
+
+PROFILES = [
+    ("parcel_sales_null_profile", sql.PARCEL_SALES_NULL_PROFILE),
+    ("parcel_sales_schema_profile", sql.PARCEL_SALES_SCHEMA_PROFILE),
+    ("parcel_value_correlations", sql.PARCEL_VALUE_CORRELATIONS),
+    ("cleaned_sales_null_profile", sql.CLEANED_SALES_NULL_PROFILE),
+]
+
+
+@pytest.mark.parametrize("name,statement", PROFILES, ids=[c[0] for c in PROFILES])
+def test_profiles_match_reference_sql(spark, odd_dir, name, statement):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
+
+
+def test_cardinality_within_five_percent(spark, odd_dir):
+    got = {r["column_name"]: r["distinct_values"] for r in jobs.parcel_sales_cardinality_approx(spark, odd_dir).collect()}
+    for name, floating in sql.RAW_SALE_COLUMNS:
+        exact = duckdb_rows(odd_dir, f"SELECT COUNT(DISTINCT {present(name, floating)}) FROM parcel_sales")[1][0][0]
+        assert abs(got[name] - exact) <= 0.05 * exact, (name, got[name], exact)
