@@ -90,9 +90,9 @@ def publish_table(
     """Write ``df`` completely to a new version folder, then make ``name`` point at it.
 
     The previous version stays readable until the switch, so replacement is all or
-    nothing from a reader's view. Returns the stored table.
+    nothing from a reader's view, and ``df`` may read the table it replaces. Returns the
+    stored table.
     """
-    refuse_if_reading(df, spark, name)
     location = _new_version(spark, name)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
@@ -125,3 +125,22 @@ def insert_select(df: DataFrame, name: str, overwrite: bool = False) -> DataFram
     df.write.insertInto(name, overwrite=overwrite)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless a committed write is already there.
+
+    A committed write leaves ``_SUCCESS``; repeating the call (a retried stream batch)
+    is then a no-op, so every batch lands exactly once. Returns True when it wrote.
+    """
+    if path_exists(spark := df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return path_exists(spark, f"{path}/_SUCCESS")
