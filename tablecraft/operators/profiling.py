@@ -60,10 +60,31 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def cardinality_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(position, column_name, distinct_values): HyperLogLog++ estimates of distinct non-NULL values.
 
-    Text compares by bytes; NaN is not counted. ``rsd`` is the relative standard deviation.
+    Text compares by bytes; NaN is not counted. ``rsd`` is the relative standard
+    deviation. The table is unpivoted into (column, 64-bit value hash) cells so one
+    sketch aggregate grouped by column does the work: a single wide aggregate of one
+    sketch per column has buffers too large for generated code.
     """
     names = df.columns
-    agg = df.agg(
-        *[F.approx_count_distinct(present_value(df, n), rsd=rsd).alias(f"_v{i}") for i, n in enumerate(names)]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("i"),
+                F.when(present_value(df, n).isNotNull(), F.xxhash64(present_value(df, n))).alias("h"),
+            )
+            for i, n in enumerate(names)
+        ]
+    )
+    sketches = (
+        df.select(F.explode(cells).alias("c"))
+        .groupBy(F.col("c.i").alias("i"))
+        .agg(F.approx_count_distinct("c.h", rsd=rsd).alias("n"))
+    )
+    positions = df.sparkSession.createDataFrame(
+        [(i, i + 1, n) for i, n in enumerate(names)], "i int, position int, column_name string"
+    )
+    return (
+        positions.join(sketches, "i", "left")
+        .select("position", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_values"))
+        .orderBy("position")
     )
-    return _one_row_to_long(agg, names, "distinct_values", "double")

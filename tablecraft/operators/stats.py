@@ -1,8 +1,9 @@
 """Correlation, least-squares fit, binning and category encoding as Spark aggregates.
 
-* Correlations: the k(k+1)/2 distinct pairs are computed in ONE aggregate (partial on
-  every executor, merged once) from the co-moment aggregates ``regr_sxx``, ``regr_syy``
-  and ``regr_sxy``, each over the rows where both values are present. A constant column
+* Correlations: each row is exploded into its k(k+1)/2 distinct pairs and the cells are
+  reduced by pair with the co-moment aggregates ``regr_sxx``, ``regr_syy`` and
+  ``regr_sxy`` (partial on every executor, merged once), each over the rows where both
+  values are present; the full grid is mirrored from that triangle. A constant column
   gives NULL (never a division error), and NaN counts as missing.
 * Category codes: the dictionary of distinct values is ranked without sending a whole
   column to one task: values are range-partitioned, ranked within each range, and the
@@ -22,51 +23,62 @@ from tablecraft.operators.schema import numeric_columns
 from tablecraft.sources.tables import workspace
 
 
-def _pair_corr(x: Column, y: Column) -> Column:
-    sxy = F.regr_sxy(y, x)
-    return F.try_divide(sxy, F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(i, j, corr) for every pair of positions i <= j of ``cols``.
 
-
-def _triangle(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row with ``_c{i}_{j}`` = corr(cols[i], cols[j]) for i <= j."""
+    Each row is exploded into one (i, j, x, y) cell per pair and the cells are reduced
+    by pair with the co-moment aggregates, so the aggregate stays small (three functions,
+    generated code) however wide the table, and it is partial on every executor.
+    """
     vals = [present_value(df, c).cast("double") for c in cols]
-    exprs = [
-        _pair_corr(vals[i], vals[j]).alias(f"_c{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))
-    ]
-    return df.agg(*exprs)
+    k = len(cols)
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("x"), vals[j].alias("y"))
+            for i in range(k)
+            for j in range(i, k)
+        ]
+    )
+    x, y = F.col("c.x"), F.col("c.y")
+    return (
+        df.select(F.explode(cells).alias("c"))
+        .groupBy(F.col("c.i").alias("i"), F.col("c.j").alias("j"))
+        .agg(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr"))
+    )
 
 
-def _cell(i: int, j: int) -> Column:
-    return F.col(f"_c{min(i, j)}_{max(i, j)}")
+def _all_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(row_pos, col_pos, col_x, col_y, corr): the full k x k grid, mirrored from the triangle."""
+    tri = pair_correlations(df, cols)
+    mirrored = tri.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
+    grid = tri.unionByName(mirrored)
+    names = F.array(*[F.lit(c) for c in cols])
+    every = df.sparkSession.createDataFrame(
+        [(i, j) for i in range(len(cols)) for j in range(len(cols))], "i int, j int"
+    )
+    return every.join(grid, ["i", "j"], "left").select(
+        (F.col("i") + 1).cast("int").alias("row_pos"),
+        (F.col("j") + 1).cast("int").alias("col_pos"),
+        F.element_at(names, F.col("i") + 1).alias("col_x"),
+        F.element_at(names, F.col("j") + 1).alias("col_y"),
+        "corr",
+    )
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson matrix: one row per column (``column_name``) and one DOUBLE column per column."""
     cols = list(cols or numeric_columns(df))
-    tri = _triangle(df, cols)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), *[_cell(i, j).alias(cols[j]) for j in range(len(cols))])
-        for i, c in enumerate(cols)
-    ]
-    return tri.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    cells = _all_cells(df, cols)
+    wide = cells.groupBy("row_pos", "col_x").pivot("col_pos", list(range(1, len(cols) + 1))).agg(F.first("corr"))
+    return wide.orderBy("row_pos").select(
+        F.col("col_x").alias("column_name"), *[F.col(str(j + 1)).cast("double").alias(c) for j, c in enumerate(cols)]
+    )
 
 
 def corr_pairs(df: DataFrame, cols: Sequence[str] | None = None, with_positions: bool = False) -> DataFrame:
     """The matrix unstacked into k^2 rows (col_x, col_y, corr), missing cells kept."""
     cols = list(cols or numeric_columns(df))
-    tri = _triangle(df, cols)
-    cells = [
-        F.struct(
-            F.lit(i + 1).cast("int").alias("row_pos"),
-            F.lit(j + 1).cast("int").alias("col_pos"),
-            F.lit(cols[i]).alias("col_x"),
-            F.lit(cols[j]).alias("col_y"),
-            _cell(i, j).alias("corr"),
-        )
-        for i in range(len(cols))
-        for j in range(len(cols))
-    ]
-    out = tri.select(F.explode(F.array(*cells)).alias("_r")).select("_r.*")
+    out = _all_cells(df, cols)
     return out if with_positions else out.drop("row_pos", "col_pos")
 
 
