@@ -48,15 +48,26 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _all_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(row_pos, col_pos, col_x, col_y, corr): the full k x k grid, mirrored from the triangle."""
+    """(row_pos, col_pos, col_x, col_y, corr): the full k x k grid, mirrored from the triangle.
+
+    The mirror is an explode of the k(k+1)/2 aggregated rows; the grid of positions is
+    joined to keep cells with no data, broadcasting the result (k^2 rows at most).
+    """
     tri = pair_correlations(df, cols)
-    mirrored = tri.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
-    grid = tri.unionByName(mirrored)
+    both = F.when(
+        F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("i"), F.col("j").alias("j"), F.col("corr")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("i").alias("i"), F.col("j").alias("j"), F.col("corr")),
+            F.struct(F.col("j").alias("i"), F.col("i").alias("j"), F.col("corr")),
+        )
+    )
+    grid = tri.select(F.explode(both).alias("c")).select("c.*")
     names = F.array(*[F.lit(c) for c in cols])
     every = df.sparkSession.createDataFrame(
         [(i, j) for i in range(len(cols)) for j in range(len(cols))], "i int, j int"
     )
-    return every.join(grid, ["i", "j"], "left").select(
+    return every.join(F.broadcast(grid), ["i", "j"], "left").select(
         (F.col("i") + 1).cast("int").alias("row_pos"),
         (F.col("j") + 1).cast("int").alias("col_pos"),
         F.element_at(names, F.col("i") + 1).alias("col_x"),
@@ -192,11 +203,16 @@ def rank_within_groups(
 
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): distinct non-NULL values of each column, coded 0, 1, ...
-    in code-point order with no gaps."""
+    in code-point order with no gaps.
+
+    The dictionary is stored once in the checkpoint folder, so encoding reads it as a
+    plain scan however many columns it serves.
+    """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).alias("value")) for c in cols])
     values = df.select(F.explode(cells).alias("_c")).select("_c.*").filter(F.col("value").isNotNull()).distinct()
     ranked = rank_within_groups(values, "column_name", "value")
-    return ranked.select("column_name", "value", F.col("_before").cast("bigint").alias("code"))
+    codes = ranked.select("column_name", "value", F.col("_before").cast("bigint").alias("code"))
+    return codes.checkpoint(eager=True)
 
 
 def encode_categories(
