@@ -25,11 +25,12 @@ def parse_long_date(col: Column | str) -> Column:
 def parse_short_date(col: Column | str, pivot: int = 70) -> Column:
     """Parse day/month/two-digit-year text such as '13/02/21' or '1/3/20' to a DATE.
 
-    Two-digit years below ``pivot`` are 20xx, the others 19xx (the usual
-    ``%y`` rule, where 69 is 2069 and 70 is 1970). ISO dates, four-digit years and
-    impossible days give NULL.
+    Two-digit years below ``pivot`` are 20xx, the others 19xx (the usual ``%y`` rule,
+    where 69 is 2069 and 70 is 1970). ISO dates, four-digit years and impossible days
+    give NULL. The century is prefixed as text, so the text is parsed only once.
     """
     c = as_column(col)
-    parsed = F.when(c.rlike(SHORT_DATE_SHAPE), F.try_to_date(c, "d/M/yy"))
-    # Spark reads 'yy' as 2000-2099; move the upper part of the century back by 100 years.
-    return F.when(F.year(parsed) >= 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
+    yy = F.substring_index(c, "/", -1)
+    century = F.when(yy >= F.lit(f"{pivot:02d}"), F.lit("19")).otherwise(F.lit("20"))
+    full = F.concat(F.substring_index(c, "/", 2), F.lit("/"), century, yy)
+    return F.when(c.rlike(SHORT_DATE_SHAPE), F.try_to_date(full, "d/M/yyyy"))

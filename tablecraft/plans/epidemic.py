@@ -174,7 +174,8 @@ def vaccinations_daily(dated: DataFrame, vacc: DataFrame) -> DataFrame:
 def vaccinations_running_unsorted(dated: DataFrame, vacc: DataFrame) -> DataFrame:
     """The daily pairs plus ``rolling_vaccinations``: running sum per location by date."""
     daily = vaccinations_daily_unsorted(dated, vacc)
-    return running_sum(daily, ["location"], "date", "new_vaccinations", "rolling_vaccinations")
+    # The inner join on (location, date) leaves no NULL key.
+    return running_sum(daily, ["location"], "date", "new_vaccinations", "rolling_vaccinations", null_keys=False)
 
 
 def vaccinations_running(dated: DataFrame, vacc: DataFrame) -> DataFrame:
