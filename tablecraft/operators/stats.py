@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.util import quote
 from tablecraft.operators.profiling import present_value
 from tablecraft.operators.schema import numeric_columns
-from tablecraft.sources.tables import workspace
+from tablecraft.sources.tables import materialize
 
 
 def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -177,20 +177,19 @@ def rank_within_groups(
     """Add ``_before``: the total weight of the rows of the same ``group`` ordered before this one.
 
     ``df`` must hold each (group, value) once (a dictionary or per-value counts). The
-    rows are range-partitioned on (group, value) and stored once in the checkpoint folder
+    rows are range-partitioned on (group, value) and stored once in the shared folder
     (so the sampled range bounds stay fixed if a task is retried); each range is summed
     on its own, and a range's offset is the running total of the earlier ranges of its
     group (at most ``ranges`` rows per group, broadcast).
     """
-    workspace(df.sparkSession)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(quote(value)).desc() if descending else F.col(quote(value)).asc()
     w = F.col(quote(weight)) if weight else F.lit(1)
-    ranged = (
+    ranged = materialize(
         df.withColumn("_w", w.cast("bigint"))
         .repartitionByRange(n, F.col(quote(group)).asc(), order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id()),
+        "ranges",
     )
     totals = ranged.groupBy("_part", group).agg(F.sum("_w").alias("_t"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -205,14 +204,14 @@ def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): distinct non-NULL values of each column, coded 0, 1, ...
     in code-point order with no gaps.
 
-    The dictionary is stored once in the checkpoint folder, so encoding reads it as a
-    plain scan however many columns it serves.
+    The dictionary is stored once in the shared folder, so encoding reads it as a plain
+    scan however many columns it serves.
     """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).alias("value")) for c in cols])
     values = df.select(F.explode(cells).alias("_c")).select("_c.*").filter(F.col("value").isNotNull()).distinct()
     ranked = rank_within_groups(values, "column_name", "value")
     codes = ranked.select("column_name", "value", F.col("_before").cast("bigint").alias("code"))
-    return codes.checkpoint(eager=True)
+    return materialize(codes, "category-codes")
 
 
 def encode_categories(

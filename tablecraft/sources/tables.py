@@ -144,3 +144,15 @@ def write_once(df: DataFrame, path: str) -> bool:
         return False
     df.write.mode("append").parquet(path)
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared workspace and read it back.
+
+    Cuts the lineage (a retried task reads the stored rows instead of recomputing them,
+    so sampled range bounds or other run-dependent choices stay fixed) in a single job.
+    """
+    spark = df.sparkSession
+    path = f"{workspace(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
