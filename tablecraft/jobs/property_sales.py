@@ -116,7 +116,7 @@ def _load_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def _raw_location(spark: SparkSession) -> str:
-    return f"{workspace(spark)}/tables/{RAW_TABLE}/base"
+    return f"{workspace(spark)}/tables/{RAW_TABLE}/v-base"
 
 
 def property_sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

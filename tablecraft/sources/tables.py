@@ -62,12 +62,32 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def _table_root(spark: SparkSession, name: str) -> str:
+    return f"{workspace(spark)}/tables/{name}"
+
+
 def _new_version(spark: SparkSession, name: str) -> str:
-    return f"{workspace(spark)}/tables/{name}/v-{uuid.uuid4().hex}"
+    return f"{_table_root(spark, name)}/v-{uuid.uuid4().hex}"
 
 
 def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1] if path.startswith("file:") else path
+    """A local path without its ``file:`` scheme (``file:/x`` and ``file:///x`` alike)."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+
+
+def _drop_own_table(spark: SparkSession, name: str) -> None:
+    """Drop catalog table ``name`` if it exists, only when this library created it.
+
+    Tables made here are external tables under ``<workspace>/tables/<name>/``, so
+    dropping one removes the catalog entry and no data. Any other table is refused.
+    """
+    location = table_location(spark, name)
+    if location is None:
+        return
+    root = _strip_scheme(_table_root(spark, name)).rstrip("/") + "/"
+    if not _strip_scheme(location).startswith(root):
+        raise ValueError(f"table {name!r} exists outside this library's folder; not replacing it")
+    spark.sql(f"DROP TABLE {quote(name)}")
 
 
 def refuse_if_reading(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -90,7 +110,8 @@ def publish_table(
     """Write ``df`` completely to a new version folder, then make ``name`` point at it.
 
     The previous version stays readable until the switch, so replacement is all or
-    nothing from a reader's view, and ``df`` may read the table it replaces. Returns the
+    nothing from a reader's view, and ``df`` may read the table it replaces. A table of
+    the same name that this library did not create is never replaced. Returns the
     stored table.
     """
     location = _new_version(spark, name)
@@ -98,8 +119,7 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    if table_exists(spark, name):
-        spark.sql(f"DROP TABLE {quote(name)}")
+    _drop_own_table(spark, name)
     spark.catalog.createTable(name, path=location, source="parquet")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {quote(name)}")
@@ -107,8 +127,11 @@ def publish_table(
 
 
 def recreate_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-    """DROP TABLE IF EXISTS, then create it empty with ``schema`` in a fresh folder."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    """DROP TABLE IF EXISTS, then create it empty with ``schema`` in a fresh folder.
+
+    Only a table this library created is dropped (see ``publish_table``).
+    """
+    _drop_own_table(spark, name)
     spark.catalog.createTable(
         name, path=_new_version(spark, name), source="parquet", schema=schema
     )

@@ -315,3 +315,21 @@ def test_nan_never_passes_threshold(spark):
     df = spark.createDataFrame([(0.6,), (float("nan"),), (None,), (0.5,)], "c double")
     assert [r["c"] for r in filter_above(df, "c", 0.5).collect()] == [0.6]
     assert not math.isnan(0.6)
+
+
+def test_tables_refuse_foreign_names_and_self_overwrite(spark, tmp_path):
+    from tablecraft.sources.tables import insert_select, publish_table, recreate_table
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, t string")
+    spark.sql(f"CREATE TABLE foreign_table (id BIGINT) USING parquet LOCATION '{tmp_path}/foreign'")
+    with pytest.raises(ValueError):
+        publish_table(spark, df, "foreign_table")
+    with pytest.raises(ValueError):
+        recreate_table(spark, "foreign_table", df.schema)
+    stored = publish_table(spark, df, "own_table")
+    again = publish_table(spark, stored.withColumn("t", F.lit("b")), "own_table")
+    assert [tuple(r) for r in again.collect()] == [(1, "b")]
+    recreate_table(spark, "own_table", df.schema)
+    insert_select(df, "own_table")
+    with pytest.raises(ValueError):
+        insert_select(spark.table("own_table"), "own_table")
