@@ -173,3 +173,7 @@ def epidemic_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.orderBy("step")
+
+
+def location_reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.location_reporting_spans(_dated(spark, data_dir))

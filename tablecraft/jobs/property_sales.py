@@ -145,3 +145,7 @@ def property_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_table(spark, bad, QUARANTINE_TABLE)
     merged = publish_table(spark, plan.upsert_sales(_raw(spark, data_dir), good), MERGED_TABLE)
     return publish_table(spark, plan.clean_property_sales(merged), CLEAN_TABLE)
+
+
+def sale_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.sale_price_by_year(plan.clean_property_sales(_raw(spark, data_dir)))

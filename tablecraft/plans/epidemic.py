@@ -299,3 +299,24 @@ def location_count_approx(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("location", rsd=rsd).cast("double").alias("locations"))
         .orderBy(F.asc_nulls_first("date"))
     )
+
+
+def location_reporting_spans(dated: DataFrame) -> DataFrame:
+    """Per location: first and last report day, days reported, days missing inside the span.
+
+    A coverage check of the daily series: each location should report over one
+    contiguous stretch, so ``days_missing`` is expected to be 0. Rows whose date does not
+    convert are left out. Distinct days are counted with a two-step aggregate (per
+    location-day, then per location), both partial on every executor.
+    """
+    days = dated.filter(F.col("date").isNotNull()).groupBy("location", "date").agg(F.count(F.lit(1)).alias("_n"))
+    spans = days.groupBy("location").agg(
+        F.min("date").alias("first_report"),
+        F.max("date").alias("last_report"),
+        F.count(F.lit(1)).alias("days_reported"),
+        F.sum("_n").alias("report_rows"),
+    )
+    missing = F.datediff("last_report", "first_report") + 1 - F.col("days_reported")
+    return spans.withColumn("days_missing", missing.cast("bigint")).orderBy(
+        F.desc("days_missing"), F.asc_nulls_first("location")
+    )

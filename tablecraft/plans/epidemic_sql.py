@@ -185,3 +185,10 @@ VACCINATIONS_COLUMNS = [
 DEATHS_NULL_PROFILE = null_profile_sql("outbreak_deaths", DEATHS_COLUMNS)
 
 VACCINATIONS_NULL_PROFILE = null_profile_sql("outbreak_vaccinations", VACCINATIONS_COLUMNS)
+
+LOCATION_REPORTING_SPANS = f"""
+WITH d AS ({DATED_DEATHS})
+SELECT location, MIN(date) AS first_report, MAX(date) AS last_report, COUNT(DISTINCT date) AS days_reported,
+  COUNT(*) AS report_rows,
+  CAST(datediff('day', MIN(date), MAX(date)) + 1 - COUNT(DISTINCT date) AS BIGINT) AS days_missing
+FROM d WHERE date IS NOT NULL GROUP BY location ORDER BY days_missing DESC, location NULLS FIRST"""

@@ -168,3 +168,31 @@ def upsert_sales(raw: DataFrame, export_rows: DataFrame) -> DataFrame:
     packed = F.struct("_src", "_file", "_line", *[F.col(c).alias(c) for c in cols if c != "UniqueID"])
     best = both.groupBy("UniqueID").agg(F.max(packed).alias("_row"))
     return best.select(*[(F.col("UniqueID") if c == "UniqueID" else F.col(f"_row.{c}").alias(c)) for c in cols])
+
+
+# Whole-dollar sale prices as exported: digits with optional '$' and thousands commas.
+PRICE_SHAPE = r"^\$?[0-9]{1,3}(,?[0-9]{3})*$"
+
+
+def sale_price_dollars(col: str = "SalePrice"):
+    """SalePrice text ('$240,000', '240,000', '240000') as whole dollars; other text -> NULL."""
+    c = F.col(col)
+    return F.when(c.rlike(PRICE_SHAPE), F.regexp_replace(c, r"[$,]", "").try_cast("bigint"))
+
+
+def sale_price_by_year(clean: DataFrame) -> DataFrame:
+    """Per sale year of the cleaned sales: sales, priced sales and price total, mean, min, max."""
+    price = sale_price_dollars()
+    return (
+        clean.select(F.year("DateSale").alias("sale_year"), price.alias("_price"))
+        .groupBy("sale_year")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.count("_price").alias("priced_sales"),
+            F.sum("_price").alias("total_price"),
+            F.avg("_price").alias("mean_price"),
+            F.min("_price").alias("min_price"),
+            F.max("_price").alias("max_price"),
+        )
+        .orderBy(F.asc_nulls_first("sale_year"))
+    )

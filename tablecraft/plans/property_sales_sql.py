@@ -217,3 +217,14 @@ PARCEL_SALES_SCHEMA_PROFILE = schema_profile_sql("parcel_sales")
 PARCEL_VALUE_CORRELATIONS = corr_pairs_sorted_sql("parcel_sales", NUMERIC_SALE_COLUMNS)
 
 CLEANED_SALES_NULL_PROFILE = null_profile_sql(f"({PROPERTY_SALES_CLEANING})", CLEAN_SALE_COLUMNS)
+
+SALE_PRICE_BY_YEAR = f"""
+WITH c AS ({PROPERTY_SALES_CLEANING}),
+p AS (SELECT year(DateSale) AS sale_year,
+        CASE WHEN regexp_full_match(SalePrice, '\\$?[0-9]{{1,3}}(,?[0-9]{{3}})*')
+             THEN TRY_CAST(regexp_replace(SalePrice, '[$,]', '', 'g') AS BIGINT) END AS price
+      FROM c)
+SELECT CAST(sale_year AS INTEGER) AS sale_year, COUNT(*) AS sales, COUNT(price) AS priced_sales,
+  CAST(SUM(price) AS BIGINT) AS total_price, AVG(price) AS mean_price, MIN(price) AS min_price,
+  MAX(price) AS max_price
+FROM p GROUP BY sale_year ORDER BY sale_year NULLS FIRST"""

@@ -32,6 +32,7 @@ CASES = [
     ("top_three_locations", sql.TOP_THREE_LOCATIONS),
     ("vaccinations_without_deaths", sql.VACCINATIONS_WITHOUT_DEATHS),
     ("deaths_repeated_days", sql.DEATHS_REPEATED_DAYS),
+    ("location_reporting_spans", sql.LOCATION_REPORTING_SPANS),
 ]
 
 

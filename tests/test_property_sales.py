@@ -28,6 +28,7 @@ CASES = [
     ("export_csv_inferred_schema", sql.EXPORT_CSV_INFERRED_SCHEMA),
     ("property_sales_upsert", sql.PROPERTY_SALES_UPSERT),
     ("property_sales_refresh", sql.PROPERTY_SALES_REFRESH),
+    ("sale_price_by_year", sql.SALE_PRICE_BY_YEAR),
 ]
 
 
@@ -59,3 +60,15 @@ def test_cardinality_within_five_percent(spark, odd_dir):
     for name, floating in sql.RAW_SALE_COLUMNS:
         exact = duckdb_rows(odd_dir, f"SELECT COUNT(DISTINCT {present(name, floating)}) FROM parcel_sales")[1][0][0]
         assert abs(got[name] - exact) <= 0.05 * exact, (name, got[name], exact)
+
+
+def test_upsert_twice_changes_nothing(spark, odd_dir):
+    from tablecraft.plans.property_sales import upsert_sales
+    from tablecraft.sources.csv_text import parse_export_lines
+    from tablecraft.sources.tables import read_table
+
+    raw = read_table(spark, odd_dir, "parcel_sales")
+    good, _ = parse_export_lines(read_table(spark, odd_dir, "housing_export_lines"))
+    once = upsert_sales(raw, good)
+    twice = upsert_sales(once, good)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
