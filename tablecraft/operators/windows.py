@@ -1,8 +1,8 @@
 """Row numbering, duplicate handling and running sums.
 
 ``remove_duplicates`` keeps the lowest id per key with a partial aggregate instead of a
-window, so a key group holding a large share of the rows is reduced map-side and
-never sorted in one task.
+window, and ``find_duplicates`` collapses exact copies map-side before numbering, so a
+key group or a row repeated many times is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -39,9 +39,28 @@ def find_duplicates(
     sort_by: str,
     collation: str | None = CASE_ACCENT_INSENSITIVE,
 ) -> DataFrame:
-    """The surplus rows of each key group (row number above 1), with their ``row_num``."""
-    numbered = number_rows(df, keys, order, collation=collation)
-    return numbered.filter(F.col("row_num") > 1).orderBy(F.asc_nulls_first(quote(sort_by)))
+    """The surplus rows of each key group (row number above 1 by ``order``), with ``row_num``.
+
+    Exact repeated rows take consecutive numbers. Identical rows are first collapsed into
+    one row with a copy count (a partial aggregate, so a row repeated any number of times
+    is combined map-side); the distinct rows of each key group are numbered with a running
+    sum of copy counts, and the copies are expanded back. No key group's copies are ever
+    sorted in one task.
+    """
+    cols = df.columns
+    copies = df.groupBy(*[F.col(quote(c)) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    w = (
+        Window.partitionBy(*_key_columns(copies, keys, collation))
+        .orderBy(F.col(quote(order)).asc(), *[F.col(quote(c)).asc() for c in cols if c != order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = F.coalesce(F.sum("_copies").over(w), F.lit(0))
+    numbered = copies.withColumn("_before", before).withColumn(
+        "row_num",
+        F.explode(F.sequence((F.col("_before") + 1).cast("int"), (F.col("_before") + F.col("_copies")).cast("int"))),
+    )
+    surplus = numbered.filter(F.col("row_num") > 1).select(*[F.col(quote(c)) for c in cols], "row_num")
+    return surplus.orderBy(F.asc_nulls_first(quote(sort_by)))
 
 
 def remove_duplicates(
