@@ -36,70 +36,87 @@ def deaths_date_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report-date texts that do not convert, counted per location: checks the conversion before analysis."""
     return plan.date_rejects(_deaths(spark, data_dir))
 
 
 def fatality_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deaths per confirmed case (x100, 2 places) for the focus location."""
     return plan.fatality_rate_daily(_dated(spark, data_dir), FOCUS_LOCATION)
 
 
 def fatality_rate_daily_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily death share for every location matching the focus pattern, ignoring case."""
     return plan.fatality_rate_daily_like(_dated(spark, data_dir), FOCUS_PATTERN)
 
 
 def infection_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily confirmed cases per resident (x100) for the focus location."""
     return plan.infection_rate_daily(_dated(spark, data_dir), FOCUS_LOCATION)
 
 
 def peak_infection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations ranked by the highest share of their population ever counted as cases."""
     return plan.peak_infection_rate(_deaths(spark, data_dir))
 
 
 def peak_deaths_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by their highest cumulative death count."""
     return plan.peak_deaths_by_location(_deaths(spark, data_dir))
 
 
 def peak_deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest cumulative death count of any location per continent (aggregate rows under NULL)."""
     return plan.peak_deaths_by_continent(_deaths(spark, data_dir))
 
 
 def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide new cases, new deaths and death share per day, summed over countries."""
     return plan.global_daily(_dated(spark, data_dir))
 
 
 def global_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide totals of new cases and deaths over all days, with the death share."""
     return plan.global_total(_deaths(spark, data_dir))
 
 
 def continent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases, new deaths and death share per continent, summed over its countries."""
     return plan.continent_daily_totals(_dated(spark, data_dir))
 
 
 def summed_deaths_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by the sum of their daily cumulative death counts."""
     return plan.summed_deaths_by_location(_deaths(spark, data_dir))
 
 
 def summed_deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of daily cumulative death counts per continent (aggregate rows under NULL)."""
     return plan.summed_deaths_by_continent(_deaths(spark, data_dir))
 
 
 def vaccinations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new vaccinations beside each country's population, joined by location and day."""
     return plan.vaccinations_daily(_dated(spark, data_dir), _vacc(spark, data_dir))
 
 
 def vaccinations_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running vaccination total per country by day over the joined reports."""
     return plan.vaccinations_running(_dated(spark, data_dir), _vacc(spark, data_dir))
 
 
 def vaccination_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each country's population vaccinated so far, day by day (the flagship analysis)."""
     return plan.vaccination_progress(_dated(spark, data_dir), _vacc(spark, data_dir))
 
 
 def vaccination_progress_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals stored as table ``population_vaccinated``, the share read back from it."""
     return plan.vaccination_progress_stored(_dated(spark, data_dir), _vacc(spark, data_dir), "population_vaccinated")
 
 
 def latest_vaccination_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's running total and vaccinated share on its last joined reporting day."""
     progress = plan.with_rolling_percentage(
         plan.vaccinations_running_unsorted(_dated(spark, data_dir), _vacc(spark, data_dir))
     )
@@ -107,34 +124,42 @@ def latest_vaccination_progress(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def peak_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by the most vaccine doses they reported giving."""
     return plan.peak_vaccinations(_vacc(spark, data_dir))
 
 
 def peak_vaccination_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations ranked by their highest doses-per-resident percentage."""
     return plan.peak_vaccination_rate(_dated(spark, data_dir), _vacc(spark, data_dir))
 
 
 def top_three_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three leading countries on deaths and the three leading locations on case share."""
     return plan.top_three_locations(_deaths(spark, data_dir))
 
 
 def vaccinations_without_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccination reports with no deaths report for the same location and day."""
     return plan.vaccinations_without_deaths(_dated(spark, data_dir), _vacc(spark, data_dir))
 
 
 def deaths_repeated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-days reported more than once, with how many differing versions each has."""
     return plan.deaths_repeated_days(_dated(spark, data_dir))
 
 
 def deaths_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the deaths table."""
     return null_profile(_deaths(spark, data_dir))
 
 
 def vaccinations_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the vaccination table."""
     return null_profile(_vacc(spark, data_dir))
 
 
 def location_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct locations reporting each day: a cheap coverage check."""
     return plan.location_count_approx(_dated(spark, data_dir))
 
 
@@ -176,4 +201,5 @@ def epidemic_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, its reporting span and the days missing inside it: a coverage check."""
     return plan.location_reporting_spans(_dated(spark, data_dir))

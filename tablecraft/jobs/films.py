@@ -28,74 +28,92 @@ def movies_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the film table."""
     return null_profile(_raw(spark, data_dir))
 
 
 def film_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film table's columns with their types."""
     return schema_profile(_raw(spark, data_dir))
 
 
 def film_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five films in stored order, the quick look after loading."""
     return plan.preview(_raw(spark, data_dir))
 
 
 def film_top_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film by gross revenue, highest first, with its rank (ties share one)."""
     return plan.top_gross(_prepared(spark, data_dir))
 
 
 def film_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct production companies in descending order, the missing one last."""
     return plan.distinct_companies(_raw(spark, data_dir))
 
 
 def film_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film table with exact repeated rows removed."""
     return distinct_rows(_raw(spark, data_dir))
 
 
 def film_scatter_budget_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget against gross as counts on a 50 x 50 grid: the data behind the scatter plot."""
     return plan.scatter_budget_gross(_prepared(spark, data_dir))
 
 
 def film_budget_gross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least-squares line of gross on budget: the line of the regression plot."""
     return plan.budget_gross_fit(_prepared(spark, data_dir))
 
 
 def film_gross_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's gross predicted from its budget by the fitted line, with the residual."""
     return plan.gross_predictions(_prepared(spark, data_dir))
 
 
 def film_numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of the prepared film table's numeric columns."""
     return plan.numeric_correlations(_prepared(spark, data_dir))
 
 
 def film_corr_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated cells of the numeric correlation heat map."""
     return plan.numeric_heatmap_cells(_prepared(spark, data_dir))
 
 
 def film_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary turning each text column of the prepared films into integer codes."""
     return plan.film_category_codes(_prepared(spark, data_dir))
 
 
 def film_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared films with every text column replaced by its code, ready for correlation."""
     return plan.encoded_table(_prepared(spark, data_dir))
 
 
 def film_encoded_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of encoded film columns with its correlation, most negative first."""
     return plan.encoded_corr_pairs(_prepared(spark, data_dir))
 
 
 def film_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded column pairs correlating above 0.5: what moves gross revenue."""
     return plan.revenue_drivers(_prepared(spark, data_dir))
 
 
 def film_encoded_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated cells of the heat map over the encoded film table."""
     return plan.encoded_heatmap_cells(_prepared(spark, data_dir))
 
 
 def film_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the extracted release year is missing or differs from the catalogue year."""
     return plan.year_mismatch(_prepared(spark, data_dir))
 
 
 def film_column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per film column, to size the category dictionaries."""
     return cardinality_approx(_raw(spark, data_dir))
 
 

@@ -32,46 +32,57 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_date_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's text sale date beside the DATE parsed from it."""
     return plan.sale_date_standardize(_raw(spark, data_dir))
 
 
 def sale_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale-date texts that do not parse, with how many sales carry each."""
     return plan.sale_date_rejects(_raw(spark, data_dir))
 
 
 def null_property_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose property address is missing: the check made before filling."""
     return plan.null_property_addresses(_raw(spark, data_dir))
 
 
 def property_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale lacking an address paired with every other sale of its parcel."""
     return plan.property_address_candidates(_raw(spark, data_dir))
 
 
 def property_address_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing property addresses filled from the parcel's lowest-id sale with one."""
     return plan.property_address_fill(_raw(spark, data_dir))
 
 
 def address_fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many missing addresses the sibling fill repairs and how many remain."""
     return plan.address_fill_coverage(_raw(spark, data_dir))
 
 
 def property_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property address split into street address and city."""
     return plan.property_address_split(_raw(spark, data_dir))
 
 
 def owner_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner address split into street address, city and state."""
     return plan.owner_address_split(_raw(spark, data_dir))
 
 
 def sold_as_vacant_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of the vacancy flag, what it recodes to and how many sales carry it."""
     return plan.sold_as_vacant_recode(_raw(spark, data_dir))
 
 
 def sale_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus copies of duplicate sales, numbered, sorted by address."""
     return plan.sale_duplicates(_raw(spark, data_dir))
 
 
 def sale_duplicates_delete_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales left after removing every id found among the surplus copies."""
     return plan.sale_duplicates_delete_by_id(_raw(spark, data_dir))
 
 
@@ -81,26 +92,32 @@ def property_sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the cleaned sales."""
     return null_profile(plan.clean_property_sales(_raw(spark, data_dir)))
 
 
 def cleaned_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per property city after cleaning, with the first and last sale date."""
     return plan.cleaned_sales_by_city(plan.clean_property_sales(_raw(spark, data_dir)))
 
 
 def parcel_sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in every column of the raw sales."""
     return null_profile(_raw(spark, data_dir))
 
 
 def parcel_sales_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sale table's columns with their types."""
     return schema_profile(_raw(spark, data_dir))
 
 
 def parcel_sales_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per raw sale column, for sizing keys and dictionaries."""
     return cardinality_approx(_raw(spark, data_dir))
 
 
 def parcel_value_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of the raw sale table's numeric columns."""
     return corr_pairs_sorted(_raw(spark, data_dir))
 
 
@@ -130,6 +147,7 @@ def property_sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types inferred from the export values, as an untyped load would see them."""
     return infer_csv_schema(_lines(spark, data_dir))
 
 
@@ -148,4 +166,5 @@ def property_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale year of the cleaned sales: sales, readable prices and their total, mean and range."""
     return plan.sale_price_by_year(plan.clean_property_sales(_raw(spark, data_dir)))
