@@ -164,10 +164,11 @@ def location_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epidemic_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole exploration in its original order and report each step's row count.
+    """Run the whole epidemic exploration in order and report each step's row count.
 
     The date conversion is stored first and every later analysis reads the stored
-    table, as the script does after altering it. Returns (step, analysis, result_rows).
+    table, as it would after converting the column in place. Returns
+    (step, analysis, result_rows).
     """
     dated = publish_table(spark, _dated(spark, data_dir), "outbreak_deaths")
     vacc = _vacc(spark, data_dir)

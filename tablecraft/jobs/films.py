@@ -118,7 +118,7 @@ def film_column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def film_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole notebook in order and report each step's row count.
+    """Run the whole film exploration in order and report each step's row count.
 
     Load, preview, profile, prepare (stored once and reused), browse, plot data, fit,
     correlate, encode (stored once and reused) and rank pairs. Returns

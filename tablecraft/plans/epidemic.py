@@ -138,8 +138,8 @@ def global_total(deaths: DataFrame) -> DataFrame:
 def summed_deaths_by_location(deaths: DataFrame, measure: str = "total_deaths") -> DataFrame:
     """Countries ranked by the sum of ``measure`` over their rows.
 
-    With the default cumulative measure this over-counts on purpose, as the original
-    summary does; pass ``new_deaths`` for a death count.
+    With the default cumulative measure this over-counts on purpose (it ranks how long
+    and how high deaths accumulated); pass ``new_deaths`` for a death count.
     """
     return (
         filter_not_null(deaths, "continent")

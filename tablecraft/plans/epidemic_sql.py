@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each epidemic analysis returns.
+"""Specification SQL (DuckDB dialect) stating what each epidemic analysis returns.
 
 The tables are views named ``outbreak_deaths`` and ``outbreak_vaccinations``. The tests
 run these statements and compare them with the Spark jobs; they are specifications,

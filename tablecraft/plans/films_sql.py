@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each film job returns. View: ``movies``."""
+"""Specification SQL (DuckDB dialect) stating what each film job returns. View: ``movies``."""
 
 from tablecraft.plans.profile_sql import (
     corr_matrix_sql,

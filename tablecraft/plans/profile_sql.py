@@ -1,4 +1,4 @@
-"""Builders for reference SQL (DuckDB dialect) of the generic profiles and correlations.
+"""Builders for specification SQL (DuckDB dialect) of the generic profiles and correlations.
 
 Each builder takes the source (a view name or a parenthesised subquery) and its column
 names, and returns one statement; the per-analysis constants are built from them.

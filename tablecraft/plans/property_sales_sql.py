@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each property-sale job returns.
+"""Specification SQL (DuckDB dialect) stating what each property-sale job returns.
 
 Views: ``parcel_sales`` and ``housing_export_lines``. Comparisons that ignore case and
 accents use lower(strip_accents(...)). The tests run these statements against the

@@ -1,4 +1,4 @@
-"""Epidemic jobs against their reference SQL, on the regular and the odd tables."""
+"""Epidemic jobs against their specification SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -37,12 +37,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, statement):
+def test_matches_specification_sql(spark, sf_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, sf_dir), sf_dir, statement)
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, statement):
+def test_matches_specification_sql_on_odd_rows(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
 
 
@@ -53,7 +53,7 @@ PROFILES = [
 
 
 @pytest.mark.parametrize("name,statement", PROFILES, ids=[c[0] for c in PROFILES])
-def test_profiles_match_reference_sql(spark, odd_dir, name, statement):
+def test_profiles_match_specification_sql(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
 
 
