@@ -62,12 +62,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _table_root(spark: SparkSession, name: str) -> str:
+def table_root(spark: SparkSession, name: str) -> str:
+    """The folder holding every stored version of table ``name``."""
     return f"{workspace(spark)}/tables/{name}"
 
 
 def _new_version(spark: SparkSession, name: str) -> str:
-    return f"{_table_root(spark, name)}/v-{uuid.uuid4().hex}"
+    return f"{table_root(spark, name)}/v-{uuid.uuid4().hex}"
 
 
 def _strip_scheme(path: str) -> str:
@@ -84,7 +85,7 @@ def _drop_own_table(spark: SparkSession, name: str) -> None:
     location = table_location(spark, name)
     if location is None:
         return
-    root = _strip_scheme(_table_root(spark, name)).rstrip("/") + "/"
+    root = _strip_scheme(table_root(spark, name)).rstrip("/") + "/"
     if not _strip_scheme(location).startswith(root):
         raise ValueError(f"table {name!r} exists outside this library's folder; not replacing it")
     spark.sql(f"DROP TABLE {quote(name)}")
@@ -179,3 +180,33 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{workspace(spark)}/scratch/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def point_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Make catalog table ``name`` read the Parquet files at ``location`` (one of its versions)."""
+    _drop_own_table(spark, name)
+    spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.table(name)
+
+
+def latest_committed_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The ``<root>/batch=N`` folder with the greatest N (below ``before``) holding ``_SUCCESS``.
+
+    Stream sinks write one version per micro-batch; this finds the current one from
+    storage alone, so a restart in a new session needs no catalog state.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        n = int(name.split("=", 1)[1])
+        if (before is None or n < before) and (best is None or n > best):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                best = n
+    return None if best is None else f"{root}/batch={best}"
