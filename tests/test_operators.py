@@ -265,12 +265,16 @@ def test_profiles(spark):
 
 
 def test_csv_fields(spark):
+    # A made-up line covering every field rule: unquoted empty, quoted empty, \N, NULL text
+    # and a quoted field with a doubled quote and a comma.
     df = spark.createDataFrame([('a,,"",\\N,NULL,"a ""q"", b"',)], "line string")
     fields = df.select(split_csv_fields(F.col("line")).alias("f")).first()["f"]
     assert [f["value"] for f in fields] == ["a", None, "", None, "NULL", 'a "q", b']
 
 
 def test_export_lines_good_and_bad(spark):
+    # Export lines made up for the test: a good line with a CR ending, a blank line, an
+    # unquoted comma that adds a field, a non-numeric acreage and a line cut after 12 fields.
     header = ",".join(f"c{i}" for i in range(19))
     good = "1,P,L,\"1 A ST, X\",\"April 9, 2013\",100,R,No,\"O, N\",\\N,0.5,D,1,2,3,1990,2,1,0"
     rows = [
