@@ -60,7 +60,7 @@ b AS (SELECT
   FROM p, r)
 SELECT CAST(x_bin AS INTEGER) AS x_bin, CAST(y_bin AS INTEGER) AS y_bin, COUNT(*) AS n FROM b GROUP BY ALL"""
 
-_FIT = f"""SELECT regr_count(gross, budget) AS n,
+_FIT = f"""SELECT CAST(regr_count(gross, budget) AS BIGINT) AS n,
     regr_sxy(gross, budget) / NULLIF(regr_sxx(gross, budget), 0) AS slope,
     regr_avgy(gross, budget)
       - regr_sxy(gross, budget) / NULLIF(regr_sxx(gross, budget), 0) * regr_avgx(gross, budget) AS intercept,

@@ -53,17 +53,31 @@ def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _connect(data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(sql)
+    return con
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = _connect(data_dir).execute(sql)
     names = [d[0] for d in rel.description]
     return names, rel.fetchall()
 
 
+# DuckDB type names and the Spark SQL names they correspond to.
+SPARK_TYPE_OF = {"VARCHAR": "STRING", "INTEGER": "INT", "BIGINT": "BIGINT", "DOUBLE": "DOUBLE", "FLOAT": "FLOAT",
+                 "DATE": "DATE", "BOOLEAN": "BOOLEAN"}
+
+
+def duckdb_types(data_dir: str, sql: str) -> list[str]:
+    rows = _connect(data_dir).execute(f"DESCRIBE {sql}").fetchall()
+    return [SPARK_TYPE_OF.get(r[1], r[1]) for r in rows]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -83,6 +97,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered_by: list[str] |
     names, expected = duckdb_rows(data_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
     assert spark_df.columns == names, (spark_df.columns, names)
+    types = [f.dataType.simpleString().upper() for f in spark_df.schema.fields]
+    assert types == duckdb_types(data_dir, sql), (types, duckdb_types(data_dir, sql))
     assert len(got) == len(expected)
     g, e = normalized(got), normalized(expected)
     if g != e:
