@@ -61,8 +61,19 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType, null_valu
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with names from the header and inferred types; dates stay text."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', preferDate=False, inferTimestamp=False)
+    """Read CSV files with names from the header and inferred types; dates stay text.
+
+    When the reader infers a date or timestamp column, the files are read with the
+    inferred schema except that column as text, so it keeps its original spelling.
+    """
+    inferred = spark.read.option("preferDate", "false").csv(path, header=True, inferSchema=True, escape='"')
+    temporal = {"date", "timestamp", "timestamp_ntz"}
+    if not any(f.dataType.typeName() in temporal for f in inferred.schema.fields):
+        return inferred
+    schema = StructType(
+        [StructField(f.name, StringType() if f.dataType.typeName() in temporal else f.dataType) for f in inferred.schema]
+    )
+    return spark.read.csv(path, schema=schema, header=True, escape='"')
 
 
 def split_csv_fields(line: Column) -> Column:
