@@ -204,3 +204,8 @@ def epidemic_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, its reporting span and the days missing inside it: a coverage check."""
     return plan.location_reporting_spans(_dated(spark, data_dir))
+
+
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, its report days, non-zero case days and whether it reports weekly."""
+    return plan.reporting_cadence(_dated(spark, data_dir))

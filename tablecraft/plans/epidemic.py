@@ -320,3 +320,31 @@ def location_reporting_spans(dated: DataFrame) -> DataFrame:
     return spans.withColumn("days_missing", missing.cast("bigint")).orderBy(
         F.desc("days_missing"), F.asc_nulls_first("location")
     )
+
+
+def reporting_cadence(dated: DataFrame) -> DataFrame:
+    """Per country and report year: how new cases are reported, to spot weekly reporting.
+
+    Over rows with a converted date and a non-NULL ``new_cases``: reported_days (distinct
+    days), nonzero_days (distinct days with non-zero new cases), nonzero_weekdays
+    (distinct weekdays of those days) and weekly = every non-zero day of that year falls
+    on one weekday and there are at least two of them. Locations switch to weekly reports
+    for stretches; their zeros between report days make daily rates swing, so they are
+    better compared over weeks.
+    """
+    rows = filter_not_null(dated, "continent").filter(F.col("date").isNotNull() & F.col("new_cases").isNotNull())
+    days = rows.groupBy("location", "date").agg(F.max(F.col("new_cases") != 0).alias("_nonzero"))
+    per_year = days.groupBy("location", F.year("date").alias("report_year")).agg(
+        F.count(F.lit(1)).alias("reported_days"),
+        F.count_if("_nonzero").alias("nonzero_days"),
+        F.count_distinct(F.when(F.col("_nonzero"), F.dayofweek("date"))).alias("nonzero_weekdays"),
+    )
+    weekly = (F.col("nonzero_weekdays") == 1) & (F.col("nonzero_days") >= 2)
+    return per_year.select(
+        "location",
+        "report_year",
+        "reported_days",
+        "nonzero_days",
+        F.col("nonzero_weekdays").cast("bigint"),
+        weekly.alias("weekly"),
+    ).orderBy("location", "report_year")

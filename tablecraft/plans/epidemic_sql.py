@@ -192,3 +192,15 @@ SELECT location, MIN(date) AS first_report, MAX(date) AS last_report, COUNT(DIST
   COUNT(*) AS report_rows,
   CAST(datediff('day', MIN(date), MAX(date)) + 1 - COUNT(DISTINCT date) AS BIGINT) AS days_missing
 FROM d WHERE date IS NOT NULL GROUP BY location ORDER BY days_missing DESC, location NULLS FIRST"""
+
+REPORTING_CADENCE = f"""
+WITH d AS ({DATED_DEATHS}),
+days AS (SELECT location, date, bool_or(new_cases <> 0) AS nonzero FROM d
+  WHERE continent IS NOT NULL AND date IS NOT NULL AND new_cases IS NOT NULL GROUP BY location, date),
+per AS (SELECT location, CAST(year(date) AS INTEGER) AS report_year, COUNT(*) AS reported_days,
+    COUNT(*) FILTER (WHERE nonzero) AS nonzero_days,
+    COUNT(DISTINCT CASE WHEN nonzero THEN dayofweek(date) END) AS nonzero_weekdays
+  FROM days GROUP BY location, year(date))
+SELECT location, report_year, reported_days, nonzero_days, CAST(nonzero_weekdays AS BIGINT) AS nonzero_weekdays,
+  nonzero_weekdays = 1 AND nonzero_days >= 2 AS weekly
+FROM per ORDER BY location, report_year"""

@@ -33,6 +33,7 @@ CASES = [
     ("vaccinations_without_deaths", sql.VACCINATIONS_WITHOUT_DEATHS),
     ("deaths_repeated_days", sql.DEATHS_REPEATED_DAYS),
     ("location_reporting_spans", sql.LOCATION_REPORTING_SPANS),
+    ("reporting_cadence", sql.REPORTING_CADENCE),
 ]
 
 
