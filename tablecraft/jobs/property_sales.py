@@ -168,3 +168,9 @@ def property_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale year of the cleaned sales: sales, readable prices and their total, mean and range."""
     return plan.sale_price_by_year(plan.clean_property_sales(_raw(spark, data_dir)))
+
+
+
+def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned sale beside the previous sale of its parcel, with the price change."""
+    return plan.parcel_sale_history(plan.clean_property_sales(_raw(spark, data_dir)))

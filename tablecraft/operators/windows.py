@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.util import CASE_ACCENT_INSENSITIVE, collated, quote
+from tablecraft.sources.tables import materialize
 
 
 def _key_columns(df: DataFrame, keys: Sequence[str], collation: str | None) -> list[Column]:
@@ -123,3 +124,59 @@ def running_sum(
     else:
         cond = [df[quote(c)] == running[f"_r{i}"] for i, c in enumerate(group)]
     return df.join(running, cond, "inner").select(*[df[quote(c)] for c in df.columns], running[quote(name)])
+
+
+def previous_in_group(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    collation: str | None = CASE_ACCENT_INSENSITIVE,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add ``previous_<c>`` for each of ``cols``: its value on the previous row of the same
+    ``key`` group in ``order`` (NULL on a group's first row). ``order`` must be unique
+    within a group.
+
+    A group is never handled by one task, however many rows it holds: rows are
+    range-partitioned on (key, order) and stored once, ``lag`` runs inside each range, and
+    the first row of each range takes its predecessor from the last row of the previous
+    range when both belong to the same group (one row per range, broadcast).
+    """
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    string_key = dict(df.dtypes)[key] == "string"
+
+    def key_col() -> Column:
+        return collated(key, collation) if string_key else F.col(quote(key))
+
+    order_cols = [F.col(quote(c)).asc() for c in order]
+    ranged = materialize(
+        df.repartitionByRange(n, key_col().asc(), *order_cols).withColumn("_part", F.spark_partition_id()),
+        "previous-ranges",
+    )
+    ranged = ranged.withColumn("_k", key_col())
+    inside = Window.partitionBy("_part", "_k").orderBy(*order_cols)
+    local = ranged.withColumn("_pos", F.row_number().over(inside)).withColumns(
+        {f"_lag_{c}": F.lag(F.col(quote(c))).over(inside) for c in cols}
+    )
+    last_in_range = Window.partitionBy("_part").orderBy(F.col("_k").desc(), *[F.col(quote(c)).desc() for c in order])
+    tails = (
+        ranged.withColumn("_tail", F.row_number().over(last_in_range))
+        .filter(F.col("_tail") == 1)
+        .select("_part", "_k", *[F.col(quote(c)) for c in cols])
+    )
+    # The tails table has at most one row per range, so one window group holds all of it.
+    by_range = Window.partitionBy(F.lit(0)).orderBy("_part")
+    carried = tails.select(
+        "_part",
+        F.lag("_k").over(by_range).alias("_prev_k"),
+        *[F.lag(F.col(quote(c))).over(by_range).alias(f"_prev_{c}") for c in cols],
+    )
+    joined = local.join(F.broadcast(carried), "_part", "left")
+    first_here = F.col("_pos") == 1
+    same_group = F.col("_prev_k") == F.col("_k")
+    previous = {
+        f"previous_{c}": F.when(first_here, F.when(same_group, F.col(f"_prev_{c}"))).otherwise(F.col(f"_lag_{c}"))
+        for c in cols
+    }
+    return joined.withColumns(previous).select(*[F.col(quote(c)) for c in df.columns], *previous.keys())

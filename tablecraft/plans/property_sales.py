@@ -22,7 +22,12 @@ from tablecraft.functions.util import CASE_ACCENT_INSENSITIVE, collated
 from tablecraft.operators.cleaning import split_address, split_address_state
 from tablecraft.operators.joins import fill_from_siblings, sibling_candidates
 from tablecraft.operators.schema import drop_columns
-from tablecraft.operators.windows import delete_by_surplus_ids, find_duplicates, remove_duplicates
+from tablecraft.operators.windows import (
+    delete_by_surplus_ids,
+    find_duplicates,
+    previous_in_group,
+    remove_duplicates,
+)
 
 # The columns that identify one sale when looking for re-entered copies.
 RAW_SALE_KEYS = ["ParcelID", "PropertyAddress", "SaleDate", "SalePrice", "LegalReference"]
@@ -196,3 +201,27 @@ def sale_price_by_year(clean: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("sale_year"))
     )
+
+
+def parcel_sale_history(clean: DataFrame) -> DataFrame:
+    """Each dated cleaned sale beside the previous sale of the same parcel.
+
+    Parcels compare ignoring case and accents; sales are ordered by DateSale, then
+    UniqueID. Columns: ParcelID, UniqueID, DateSale, price (whole dollars, NULL when the
+    text is not a price), previous_sale_date, previous_price, days_since_previous and
+    price_change. A parcel holding a large share of the sales is split across tasks.
+    """
+    dated = clean.filter(F.col("DateSale").isNotNull()).select(
+        "ParcelID", "UniqueID", "DateSale", sale_price_dollars().alias("price")
+    )
+    history = previous_in_group(dated, "ParcelID", ["DateSale", "UniqueID"], ["DateSale", "price"])
+    return history.select(
+        "ParcelID",
+        "UniqueID",
+        "DateSale",
+        "price",
+        F.col("previous_DateSale").alias("previous_sale_date"),
+        "previous_price",
+        F.datediff("DateSale", "previous_DateSale").alias("days_since_previous"),
+        (F.col("price") - F.col("previous_price")).alias("price_change"),
+    ).orderBy("ParcelID", "DateSale", "UniqueID")

@@ -228,3 +228,16 @@ SELECT CAST(sale_year AS INTEGER) AS sale_year, COUNT(*) AS sales, COUNT(price)
   CAST(SUM(price) AS BIGINT) AS total_price, AVG(price) AS mean_price, MIN(price) AS min_price,
   MAX(price) AS max_price
 FROM p GROUP BY sale_year ORDER BY sale_year NULLS FIRST"""
+
+PARCEL_SALE_HISTORY = f"""
+WITH c AS ({PROPERTY_SALES_CLEANING}),
+p AS (SELECT ParcelID, UniqueID, DateSale,
+        CASE WHEN regexp_full_match(SalePrice, '\\$?[0-9]{{1,3}}(,?[0-9]{{3}})*')
+             THEN TRY_CAST(regexp_replace(SalePrice, '[$,]', '', 'g') AS BIGINT) END AS price
+      FROM c WHERE DateSale IS NOT NULL),
+h AS (SELECT *, LAG(DateSale) OVER w AS previous_sale_date, LAG(price) OVER w AS previous_price
+      FROM p WINDOW w AS (PARTITION BY {_ci('ParcelID')} ORDER BY DateSale, UniqueID))
+SELECT ParcelID, UniqueID, DateSale, price, previous_sale_date, previous_price,
+  CAST(datediff('day', previous_sale_date, DateSale) AS INTEGER) AS days_since_previous,
+  price - previous_price AS price_change
+FROM h ORDER BY ParcelID, DateSale, UniqueID"""

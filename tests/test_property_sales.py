@@ -29,6 +29,7 @@ CASES = [
     ("property_sales_upsert", sql.PROPERTY_SALES_UPSERT),
     ("property_sales_refresh", sql.PROPERTY_SALES_REFRESH),
     ("sale_price_by_year", sql.SALE_PRICE_BY_YEAR),
+    ("parcel_sale_history", sql.PARCEL_SALE_HISTORY),
 ]
 
 

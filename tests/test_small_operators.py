@@ -78,3 +78,20 @@ def test_scan_table_reads_a_stored_table(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     publish_table(spark, df, "small_reports")
     assert scan_table(spark, "small_reports").count() == 4
+
+
+def test_previous_in_group_across_many_ranges(spark):
+    from tablecraft.operators.windows import previous_in_group
+
+    # Made-up rows: one hot group spread over many ranges, a case variant of it, small groups.
+    rows = [("HOT" if i % 3 else "hot", i, i * 10) for i in range(300)] + [(f"g{i % 7}", i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(5)
+    out = previous_in_group(df, "k", ["t"], ["v"], ranges=9).collect()
+    assert len(out) == len(rows)
+    got = {(r["k"].lower(), r["t"]): r["previous_v"] for r in out}
+    expected = {}
+    for key in {k.lower() for k, _, _ in rows}:
+        mine = sorted((t, v) for k, t, v in rows if k.lower() == key)
+        for (t, _), prev in zip(mine, [None] + [v for _, v in mine[:-1]]):
+            expected[(key, t)] = prev
+    assert got == expected
