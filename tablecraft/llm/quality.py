@@ -152,5 +152,8 @@ def filter_quality(df: DataFrame, text: str = "text", rules: Sequence[Rule] | No
     missing or empty text has too few words; an empty table stays empty.
     """
     rules = order_rules(df, text) if rules is None else rules
-    kept = _reject(df, text, rules).filter(F.col("reason").isNull())
+    # The row number keeps the optimizer from moving the filter below the measures, where it
+    # would repeat each of their expressions once for every use.
+    judged = _reject(df, text, rules).withColumn("at", F.monotonically_increasing_id())
+    kept = judged.filter(F.col("reason").isNull() & (F.col("at") >= 0))
     return kept.select(*[F.col("row").getField(c).alias(c) for c in df.columns])
