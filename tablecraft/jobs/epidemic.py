@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.profiling import null_profile
 from tablecraft.plans import epidemic as plan
-from tablecraft.sources.tables import publish_table, read_table
+from tablecraft.sources.tables import publish_table, read_table, store_steps
 
 # The location the single-location analyses report on, and the search-style pattern.
 FOCUS_LOCATION = "Norvalia"
@@ -189,16 +189,7 @@ def epidemic_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("peak_vaccinations", plan.peak_vaccinations(vacc)),
         ("peak_vaccination_rate", plan.peak_vaccination_rate(dated, vacc)),
     ]
-    counts = [
-        result.groupBy().agg(F.count(F.lit(1)).alias("result_rows")).select(
-            F.lit(i + 1).alias("step"), F.lit(name).alias("analysis"), "result_rows"
-        )
-        for i, (name, result) in enumerate(steps)
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.orderBy("step")
+    return store_steps(spark, steps)
 
 
 def location_reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:

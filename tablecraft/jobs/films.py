@@ -9,7 +9,7 @@ from tablecraft.operators.aggregates import distinct_rows
 from tablecraft.operators.profiling import cardinality_approx, null_profile, schema_profile
 from tablecraft.operators.stats import corr_heatmap_cells, corr_pairs_sorted, high_correlations
 from tablecraft.plans import films as plan
-from tablecraft.sources.tables import publish_table, read_table
+from tablecraft.sources.tables import publish_table, read_table, store_steps
 
 PREPARED_TABLE = "movies_prepared"
 
@@ -143,13 +143,4 @@ def film_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("film_encoded_corr_pairs", corr_pairs_sorted(encoded, encoded.columns)),
         ("film_revenue_drivers", high_correlations(encoded, 0.5, encoded.columns)),
     ]
-    counts = [
-        result.groupBy().agg(F.count(F.lit(1)).alias("result_rows")).select(
-            F.lit(i + 1).alias("step"), F.lit(name).alias("analysis"), "result_rows"
-        )
-        for i, (name, result) in enumerate(steps)
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.orderBy("step")
+    return store_steps(spark, steps)

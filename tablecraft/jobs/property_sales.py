@@ -14,7 +14,7 @@ from tablecraft.operators.profiling import cardinality_approx, null_profile, sch
 from tablecraft.operators.stats import corr_pairs_sorted
 from tablecraft.plans import property_sales as plan
 from tablecraft.sources.csv_text import SALE_SCHEMA, infer_csv_schema, parse_export_lines
-from tablecraft.sources.tables import insert_select, publish_table, read_table, table_exists, workspace
+from tablecraft.sources.tables import publish_table, read_table
 
 CLEAN_TABLE = "parcel_sales_clean"
 EXPORT_ROWS_TABLE = "sale_export_rows"
@@ -51,6 +51,11 @@ def property_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return plan.property_address_candidates(_raw(spark, data_dir))
 
 
+def property_address_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel with a sale lacking its address: what its other sales offer to fill it."""
+    return plan.address_options(_raw(spark, data_dir))
+
+
 def property_address_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing property addresses filled from the parcel's lowest-id sale with one."""
     return plan.property_address_fill(_raw(spark, data_dir))
@@ -122,20 +127,19 @@ def parcel_value_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the export lines; store typed rows and quarantined lines; append to the raw table."""
+    """Parse the export lines; store typed rows and quarantined lines.
+
+    The raw sale table then holds the recorded sales and the export rows, each once, however
+    often the same exports are loaded.
+    """
     good, bad = parse_export_lines(_lines(spark, data_dir))
     stored_good = publish_table(spark, good, EXPORT_ROWS_TABLE)
     stored_bad = publish_table(spark, bad, QUARANTINE_TABLE)
-    if not table_exists(spark, RAW_TABLE):
-        spark.catalog.createTable(RAW_TABLE, source="parquet", schema=SALE_SCHEMA, path=_raw_location(spark))
-    insert_select(stored_good.select(*SALE_SCHEMA.fieldNames()), RAW_TABLE)
+    columns = SALE_SCHEMA.fieldNames()
+    publish_table(spark, _raw(spark, data_dir).select(*columns).union(stored_good.select(*columns)), RAW_TABLE)
     return stored_good, stored_bad
 
 
-def _raw_location(spark: SparkSession) -> str:
-    return f"{workspace(spark)}/tables/{RAW_TABLE}/v-base"
-
-
 def property_sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the good export lines, with their file name and line number."""
     return _load_exports(spark, data_dir)[0]

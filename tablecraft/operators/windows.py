@@ -91,39 +91,18 @@ def delete_by_surplus_ids(df: DataFrame, surplus: DataFrame, row_id: str) -> Dat
     return df.join(surplus.select(quote(row_id)), row_id, "left_anti")
 
 
-def running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    col: str,
-    name: str,
-    null_keys: bool = True,
-) -> DataFrame:
+def running_sum(df: DataFrame, keys: Sequence[str], order: str, col: str, name: str) -> DataFrame:
     """Cumulative sum of ``col`` per key group by ``order``; tied ``order`` values share a value.
 
-    NULL until the first non-NULL input, then carried over NULL rows. The sum is taken
-    over per-(key, order) subtotals, so the window sorts at most one row per distinct
-    ``order`` value of a group however many rows repeat it, and the result is joined
-    back on (key, order). With ``null_keys=False`` (keys and order never NULL, as after
-    an inner join on them) the join back uses plain equality, so rows already
-    partitioned on (key, order) by an earlier join are not shuffled again; only the
-    small running table moves.
+    NULL until the first non-NULL input, then carried over NULL rows. One window over the
+    rows as they are: the groups must fit a task, as locations with a row per day do.
     """
-    group = [*keys, order]
-    daily = df.groupBy(*[quote(c) for c in group]).agg(F.sum(quote(col)).alias("_subtotal"))
     w = (
         Window.partitionBy(*[quote(k) for k in keys])
         .orderBy(F.col(quote(order)).asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = daily.select(
-        *[F.col(quote(c)).alias(f"_r{i}") for i, c in enumerate(group)], F.sum("_subtotal").over(w).alias(name)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if null_keys:
-        cond = [df[quote(c)].eqNullSafe(running[f"_r{i}"]) for i, c in enumerate(group)]
-    else:
-        cond = [df[quote(c)] == running[f"_r{i}"] for i, c in enumerate(group)]
-    return df.join(running, cond, "inner").select(*[df[quote(c)] for c in df.columns], running[quote(name)])
+    return df.withColumn(name, F.sum(quote(col)).over(w))
 
 
 def previous_in_group(

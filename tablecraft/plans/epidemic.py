@@ -23,7 +23,7 @@ from tablecraft.operators.aggregates import peak_ratio, ratio_of_sums
 from tablecraft.operators.filters import filter_equals, filter_like, filter_not_null
 from tablecraft.operators.schema import standardize_date
 from tablecraft.operators.windows import running_sum
-from tablecraft.sources.tables import insert_select, recreate_table
+from tablecraft.sources.tables import insert_select, recreate_table, refuse_if_reading
 
 
 def with_report_date(deaths: DataFrame) -> DataFrame:
@@ -174,8 +174,7 @@ def vaccinations_daily(dated: DataFrame, vacc: DataFrame) -> DataFrame:
 def vaccinations_running_unsorted(dated: DataFrame, vacc: DataFrame) -> DataFrame:
     """The daily pairs plus ``rolling_vaccinations``: running sum per location by date."""
     daily = vaccinations_daily_unsorted(dated, vacc)
-    # The inner join on (location, date) leaves no NULL key.
-    return running_sum(daily, ["location"], "date", "new_vaccinations", "rolling_vaccinations", null_keys=False)
+    return running_sum(daily, ["location"], "date", "new_vaccinations", "rolling_vaccinations")
 
 
 def vaccinations_running(dated: DataFrame, vacc: DataFrame) -> DataFrame:
@@ -208,10 +207,15 @@ STORED_PROGRESS_SCHEMA = StructType(
 
 
 def vaccination_progress_stored(dated: DataFrame, vacc: DataFrame, table: str) -> DataFrame:
-    """Recreate ``table``, insert the running totals by position, derive the share from it."""
+    """Recreate ``table``, insert the running totals by position, derive the share from it.
+
+    Raises if the reports come from ``table`` itself, before anything is replaced.
+    """
     spark = dated.sparkSession
+    running = vaccinations_running_unsorted(dated, vacc)
+    refuse_if_reading(running, spark, table)
     recreate_table(spark, table, STORED_PROGRESS_SCHEMA)
-    stored = insert_select(vaccinations_running_unsorted(dated, vacc), table)
+    stored = insert_select(running, table)
     return with_rolling_percentage(stored).orderBy("location", "date")
 
 

@@ -225,3 +225,26 @@ def parcel_sale_history(clean: DataFrame) -> DataFrame:
         F.datediff("DateSale", "previous_DateSale").alias("days_since_previous"),
         (F.col("price") - F.col("previous_price")).alias("price_change"),
     ).orderBy("ParcelID", "DateSale", "UniqueID")
+
+
+def address_options(sales: DataFrame) -> DataFrame:
+    """One row per parcel that lacks an address on some sale, with what its other sales offer.
+
+    Columns: ``ParcelID``, ``sales_without`` and ``sales_with`` an address,
+    ``distinct_addresses`` and ``first_address`` (the lowest sale id's). Parcels are compared
+    ignoring case and accents. Everything is counted in partial aggregates, so a parcel may
+    have any number of sales.
+    """
+    address = F.col("PropertyAddress")
+    by_parcel = sales.filter(F.col("ParcelID").isNotNull()).groupBy(F.collate("ParcelID", "UNICODE_CI_AI").alias("_parcel"))
+    return (
+        by_parcel.agg(
+            F.min("ParcelID").alias("ParcelID"),
+            F.count(F.when(address.isNull(), 1)).alias("sales_without"),
+            F.count(address).alias("sales_with"),
+            F.countDistinct(address).alias("distinct_addresses"),
+            F.min(F.when(address.isNotNull(), F.struct("UniqueID", "PropertyAddress")))["PropertyAddress"].alias("first_address"),
+        )
+        .filter(F.col("sales_without") > 0)
+        .drop("_parcel")
+    )

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, LongType, StringType, StructField, StructType
 
 # One field per match, each led by a comma (the line is given a leading comma first).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers keep long quoted fields from exhausting the stack. A quoted part that
+# something follows before the next comma isn't a quoted field and stays as written.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 # Optionally signed integer and plain decimal number.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -60,20 +62,22 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType, null_valu
     )
 
 
-def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def load_csv_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
     """Read CSV files with names from the header and inferred types; dates stay text.
 
+    Empty fields and the marker ``missing`` are NULL, so a column of numbers with gaps stays numeric.
+
     When the reader infers a date or timestamp column, the files are read with the
     inferred schema except that column as text, so it keeps its original spelling.
     """
-    inferred = spark.read.option("preferDate", "false").csv(path, header=True, inferSchema=True, escape='"')
+    inferred = spark.read.option("preferDate", "false").csv(path, header=True, inferSchema=True, escape='"', nullValue=missing)
     temporal = {"date", "timestamp", "timestamp_ntz"}
     if not any(f.dataType.typeName() in temporal for f in inferred.schema.fields):
         return inferred
     schema = StructType(
         [StructField(f.name, StringType() if f.dataType.typeName() in temporal else f.dataType) for f in inferred.schema]
     )
-    return spark.read.csv(path, schema=schema, header=True, escape='"')
+    return spark.read.csv(path, schema=schema, header=True, escape='"', nullValue=missing)
 
 
 def split_csv_fields(line: Column) -> Column:

@@ -9,11 +9,11 @@ being read is never overwritten in place.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.util import quote
@@ -32,21 +32,27 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 def workspace(spark: SparkSession) -> str:
     """The shared folder for stored tables, stream state and checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    the session names none, as in a local test session, a fresh local folder is made and
-    registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint folder, else a
+    folder in the session's warehouse, which executors share as well.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = sc.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="tablecraft-")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tablecraft"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+# Marks the tables that this library created and may replace.
+OWN_TABLE = "tablecraft.stored"
+
+
+def _quoted(name: str) -> str:
+    """``table`` or ``database.table`` with each part quoted."""
+    return ".".join(quote(part) for part in name.split("."))
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -55,7 +61,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     """The storage folder of a catalog table, or None when it does not exist."""
     if not table_exists(spark, name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
     for row in rows:
         if row["col_name"] == "Location":
             return row["data_type"]
@@ -63,8 +69,9 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def table_root(spark: SparkSession, name: str) -> str:
-    """The folder holding every stored version of table ``name``."""
-    return f"{workspace(spark)}/tables/{name}"
+    """The folder holding every stored version of table ``name`` (of the current database, unless it names one)."""
+    full = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    return f"{workspace(spark)}/tables/{full}"
 
 
 def _new_version(spark: SparkSession, name: str) -> str:
@@ -76,19 +83,23 @@ def _strip_scheme(path: str) -> str:
     return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
-def _drop_own_table(spark: SparkSession, name: str) -> None:
-    """Drop catalog table ``name`` if it exists, only when this library created it.
+def refuse_foreign_table(spark: SparkSession, name: str) -> None:
+    """Raise when ``name`` is a table that this library did not create."""
+    if table_exists(spark, name):
+        marked = spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").filter(F.col("key") == OWN_TABLE)
+        if marked.isEmpty():
+            raise ValueError(f"table {name!r} was not created by this library; not replacing it")
+
 
-    Tables made here are external tables under ``<workspace>/tables/<name>/``, so
-    dropping one removes the catalog entry and no data. Any other table is refused.
+def _create_own_table(spark: SparkSession, name: str, location: str, schema: StructType | None = None) -> None:
+    """Create ``name`` over ``location``, in place of a table of this library if there is one.
+
+    The tables are external, so dropping one removes the catalog entry and no data.
     """
-    location = table_location(spark, name)
-    if location is None:
-        return
-    root = _strip_scheme(table_root(spark, name)).rstrip("/") + "/"
-    if not _strip_scheme(location).startswith(root):
-        raise ValueError(f"table {name!r} exists outside this library's folder; not replacing it")
-    spark.sql(f"DROP TABLE {quote(name)}")
+    refuse_foreign_table(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET TBLPROPERTIES ('{OWN_TABLE}' = 'true')")
 
 
 def refuse_if_reading(df: DataFrame, spark: SparkSession, name: str) -> None:
@@ -115,27 +126,36 @@ def publish_table(
     the same name that this library did not create is never replaced. Returns the
     stored table.
     """
+    refuse_foreign_table(spark, name)
     location = _new_version(spark, name)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    _drop_own_table(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
+    point_table(spark, name, location)
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {quote(name)}")
+        spark.sql(f"MSCK REPAIR TABLE {_quoted(name)}")
     return spark.table(name)
 
 
+def store_steps(spark: SparkSession, steps: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Store each named result in turn as table ``<name>_result`` and list them.
+
+    Returns ``step`` (from 1), ``analysis``, ``table_name`` and ``result_rows``, one row per step.
+    """
+    done = []
+    for i, (name, result) in enumerate(steps, 1):
+        stored = publish_table(spark, result, f"{name}_result")
+        done.append((i, name, f"{name}_result", stored.count()))
+    return spark.createDataFrame(done, "step int, analysis string, table_name string, result_rows long")
+
+
 def recreate_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     """DROP TABLE IF EXISTS, then create it empty with ``schema`` in a fresh folder.
 
     Only a table this library created is dropped (see ``publish_table``).
     """
-    _drop_own_table(spark, name)
-    spark.catalog.createTable(
-        name, path=_new_version(spark, name), source="parquet", schema=schema
-    )
+    _create_own_table(spark, name, _new_version(spark, name), schema)
     return spark.table(name)
 
 
@@ -158,16 +178,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as Parquet to ``path`` unless a committed write is already there.
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def committed_write(spark: SparkSession, path: str) -> str | None:
+    """The folder of the complete write that ``write_once`` made for ``path``, if there is one."""
+    for attempt in sorted(_children(spark, path)):
+        if path_exists(spark, f"{path}/{attempt}/_SUCCESS"):
+            return f"{path}/{attempt}"
+    return None
+
+
+def write_once(df: DataFrame, path: str, source: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` in the format ``source`` for ``path`` unless that was done before; returns the written folder.
 
-    A committed write leaves ``_SUCCESS``; repeating the call (a retried stream batch)
-    is then a no-op, so every batch lands exactly once. Returns True when it wrote.
+    Each attempt has a folder of its own, which holds ``_SUCCESS`` once it is complete. So a
+    repeated call (a retried stream batch) does nothing after a complete write, and starts
+    anew after one that was cut short, whose rows nobody reads.
     """
-    if path_exists(spark := df.sparkSession, f"{path}/_SUCCESS"):
-        return False
-    df.write.mode("append").parquet(path)
-    return path_exists(spark, f"{path}/_SUCCESS")
+    spark = df.sparkSession
+    done = committed_write(spark, path)
+    if done is None:
+        done = f"{path}/attempt-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").format(source).partitionBy(*partition_by).save(done)
+    return done
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows of the complete batches ``<root>/batch=N`` that ``write_once`` wrote; None if there are none."""
+    found = [committed_write(spark, f"{root}/{b}") for b in _children(spark, root) if b.startswith("batch=")]
+    found = [path for path in found if path]
+    return spark.read.parquet(*found) if found else None
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -183,30 +237,31 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def point_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Make catalog table ``name`` read the Parquet files at ``location`` (one of its versions)."""
-    _drop_own_table(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
+    """Make catalog table ``name`` read the Parquet files at ``location`` (one of its versions).
+
+    A table of the same columns is switched in one step, so that readers always find it.
+    """
+    refuse_foreign_table(spark, name)
+    fresh = spark.read.parquet(location)
+    same = table_exists(spark, name) and spark.table(name).dtypes == fresh.dtypes
+    if same and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        _create_own_table(spark, name, location)
     return spark.table(name)
 
 
 def latest_committed_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """The ``<root>/batch=N`` folder with the greatest N (below ``before``) holding ``_SUCCESS``.
+    """The complete write of ``<root>/batch=N`` with the greatest N (below ``before``).
 
     Stream sinks write one version per micro-batch; this finds the current one from
     storage alone, so a restart in a new session needs no catalog state.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("batch=")):
-            continue
-        n = int(name.split("=", 1)[1])
-        if (before is None or n < before) and (best is None or n > best):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = n
-    return None if best is None else f"{root}/batch={best}"
+    numbers = sorted((int(b.split("=", 1)[1]) for b in _children(spark, root) if b.startswith("batch=")), reverse=True)
+    for n in numbers:
+        if before is None or n < before:
+            done = committed_write(spark, f"{root}/batch={n}")
+            if done:
+                return done
+    return None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from table_checks import assert_same_rows, duckdb_rows
 from tablecraft.jobs import epidemic as jobs
 from tablecraft.plans import epidemic_sql as sql
 

@@ -318,7 +318,6 @@ def test_nan_never_passes_threshold(spark):
 
     df = spark.createDataFrame([(0.6,), (float("nan"),), (None,), (0.5,)], "c double")
     assert [r["c"] for r in filter_above(df, "c", 0.5).collect()] == [0.6]
-    assert not math.isnan(0.6)
 
 
 def test_tables_refuse_foreign_names_and_self_overwrite(spark, tmp_path):
@@ -337,3 +336,48 @@ def test_tables_refuse_foreign_names_and_self_overwrite(spark, tmp_path):
     insert_select(df, "own_table")
     with pytest.raises(ValueError):
         insert_select(spark.table("own_table"), "own_table")
+
+
+def test_stored_tables_survive_a_new_checkpoint_folder(spark, tmp_path, monkeypatch):
+    from tablecraft.sources import tables
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, t string")
+    tables.publish_table(spark, df, "moved_table")
+    monkeypatch.setattr(tables, "workspace", lambda _: f"{tmp_path}/other")
+    again = tables.publish_table(spark, df.withColumn("id", F.lit(2).cast("long")), "moved_table")
+    assert [r["id"] for r in again.collect()] == [2]
+
+
+def test_write_once_ignores_an_attempt_that_was_cut_short(spark, tmp_path):
+    from tablecraft.sources.tables import read_batches, write_once
+
+    df = spark.range(3)
+    df.write.parquet(f"{tmp_path}/s/batch=0/attempt-lost")
+    (tmp_path / "s/batch=0/attempt-lost/_SUCCESS").unlink()
+    write_once(df, f"{tmp_path}/s/batch=0")
+    write_once(df, f"{tmp_path}/s/batch=0")
+    assert read_batches(spark, f"{tmp_path}/s").count() == 3
+
+
+def test_long_and_odd_quoted_fields(spark):
+    from tablecraft.sources.csv_text import split_csv_fields
+
+    lines = ['a,"' + "x" * 100_000 + '",b', '"' + '""' * 30_000 + '",c', 'a,"abc"def,b']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [[f["value"] for f in r["f"]] for r in df.orderBy("i").select(split_csv_fields(F.col("line")).alias("f")).collect()]
+    assert got == [["a", "x" * 100_000, "b"], ['"' * 30_000, "c"], ["a", '"abc"def', "b"]]
+
+
+def test_address_options_by_hand(spark):
+    from tablecraft.plans.property_sales import address_options
+
+    rows = [(1, "P1", None), (2, "p1", "A ST"), (3, "P1", "B ST"), (4, "P2", None), (5, "P3", "C ST"), (6, None, None)]
+    got = address_options(spark.createDataFrame(rows, "UniqueID long, ParcelID string, PropertyAddress string"))
+    assert sorted(map(tuple, got.collect())) == [("P1", 1, 2, 2, "A ST"), ("P2", 1, 0, 0, None)]
+
+
+def test_running_totals_read_each_table_once(spark, sf_dir):
+    from tablecraft.jobs.epidemic import vaccination_progress
+
+    plan = vaccination_progress(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Relation ") == 2
