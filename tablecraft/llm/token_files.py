@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,47 +24,61 @@ HEADER = "<8sQQQ"  # magic, documents, bytes of the code table, chunks
 CHUNK = "<QQQ"  # ids, words, checkpoints
 CHUNK_IDS = 1 << 22  # ids that are coded at a time
 MOST_BITS = 18
-KEPT_WORDS = 400_000  # words whose ids a worker remembers
+KEPT_WORDS = 800_000  # words whose ids a worker remembers
 _known: dict[str, dict[bytes, bytes]] = {}
 
 
 def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     """The token ids of each text as little-endian 32-bit integers, without special tokens.
 
-    For tokenizers that drop white space and never join what it separates: each word is
-    encoded once and then remembered, which gives the ids of the whole text.
+    For tokenizers that drop white space, ignore the case of A-Z, and part letters from
+    punctuation: each word is encoded once and then remembered, which gives the ids of the
+    whole text. A comma or full stop after letters is a token of its own.
     """
-    from tokenizers import Tokenizer
-
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     known = _known.setdefault(tokenizer_file, {})
-    tokenizer, out = None, []
-    for text in texts:
-        found = (text or "").encode().split()
-        new = list({w for w in found if w not in known})
-        if new:
-            tokenizer = tokenizer or _tokenizer(Tokenizer, tokenizer_file)
-            if len(known) > KEPT_WORDS:
-                known.clear()
-                new = list(set(found))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                coded = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                known.update(zip(part, (np.array(c.ids, dtype="<u4").tobytes() for c in coded)))
-        out.append(b"".join(map(known.__getitem__, found)))
-    return out
+    # Special tokens, which are written in "<|" and "|>", only count in their own spelling.
+    split = [(t if "<|" in t else t.lower() if t.isascii() else t).encode().split() for t in (t or "" for t in texts)]
+    new = {w for found in split for w in found if w not in known}
+    if new:
+        stems = {w: w[:-1] for w in new if w[-1:] in b",." and w[:-1].decode().isalpha()}
+        asked = list(({b",", b"."} | (new - stems.keys()) | set(stems.values())) - known.keys())
+        fresh = {}
+        for at in range(0, len(asked), 10_000):
+            part = asked[at : at + 10_000]
+            coded = _tokenizer(tokenizer_file).encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            fresh.update(zip(part, (array("I", c.ids).tobytes() for c in coded)))
+        ids = lambda w: fresh[w] if w in fresh else known[w]
+        fresh.update({w: ids(stem) + ids(w[-1:]) for w, stem in stems.items()})
+        if len(known) < KEPT_WORDS:
+            known.update(fresh)  # frequent words come early and stay
+        else:
+            known = ChainMap(fresh, known)
+    return [b"".join(map(known.__getitem__, found)) for found in split]
 
 
 _tokenizers: dict[str, object] = {}
 
 
-def _tokenizer(kind, path: str):
+def _tokenizer(path: str):
     """The tokenizer in a file, read once per worker."""
+    from tokenizers import Tokenizer
+
     if path not in _tokenizers:
-        _tokenizers[path] = kind.from_file(path)
+        _tokenizers[path] = Tokenizer.from_file(path)
     return _tokenizers[path]
 
 
+def _narrow(ids: bytes) -> bytes:
+    """The ids with the lower and the upper halves of their bits apart, which packs better."""
+    return np.frombuffer(ids, dtype="<u2").reshape(-1, 2).T.tobytes()
+
+
+def _ids(packed: bytes) -> np.ndarray:
+    halves = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype="<u2").reshape(2, -1)
+    return halves[0] | halves[1].astype(np.uint32) << np.uint32(16)
+
+
 def write_token_files(
     df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", end_id: int = 1
 ) -> DataFrame:
@@ -79,19 +96,29 @@ def write_token_files(
     folder = files.new_folder(spark, "tokens")
     docs = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                packed = [packer.compress(_narrow(t)) for t in encode_texts(tokenizer_file, part.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["key", "ids"])
+
+    docs = materialize(docs.mapInArrow(tokenize, "key long, ids binary"), "token-ids")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for at in range(0, len(texts), 500):
-                ids = np.frombuffer(b"".join(encode_texts(tokenizer_file, texts[at : at + 500])), dtype="<u4")
+            packed = batch.column(0).to_pylist()
+            for at in range(0, len(packed), 500):
+                ids = np.concatenate([_ids(p) for p in packed[at : at + 500]])
                 found = np.bincount(ids, minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = docs.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     found = rows.toArrow()  # at most one row for each id of the vocabulary
     ids, n = found["id"].to_numpy(), found["n"].to_numpy()
     counts = np.zeros(max(int(ids.max(initial=0)), end_id) + 1, dtype=np.int64)
@@ -104,7 +131,7 @@ def write_token_files(
         keys, sizes, chunks, waiting, n_ids = [], [], [], [], 0
 
         def pack() -> None:
-            part = np.frombuffer(b"".join(waiting), dtype="<u4")
+            part = np.concatenate(waiting)
             waiting.clear()
             for at in range(0, len(part), CHUNK_IDS):
                 piece = part[at : at + CHUNK_IDS]
@@ -112,21 +139,21 @@ def write_token_files(
                 head = struct.pack(CHUNK, len(piece), len(words), len(starts))
                 chunks.append(head + starts.astype("<i8").tobytes() + words.astype("<u8").tobytes())
 
-        end, held = np.array([end_id], dtype="<u4").tobytes(), 0
+        end, held = np.array([end_id], dtype=np.uint32), 0
         for batch in batches:
             keys.append(batch.column(0))
-            texts = batch.column(1)
-            for at in range(0, len(texts), 500):
-                for coded in encode_texts(tokenizer_file, texts.slice(at, 500).to_pylist()):
-                    waiting += [coded, end]
-                    sizes.append(len(coded) // 4 + 1)
-                    held += sizes[-1]
+            for packed in batch.column(1):
+                coded = _ids(packed.as_py())
+                waiting += [coded, end]
+                sizes.append(len(coded) + 1)
+                held += sizes[-1]
                 if held >= CHUNK_IDS:
                     pack()
                     n_ids, held = n_ids + held, 0
         if not sizes:
             return
-        pack()
+        if waiting:
+            pack()
         n_ids += held
         column = pa.chunked_array(keys)
         table = zlib.compress(lengths.tobytes())
