@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
 from collections import ChainMap
 from collections.abc import Iterator
 
@@ -45,9 +44,7 @@ def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
         asked = list(({b",", b"."} | (new - stems.keys()) | set(stems.values())) - known.keys())
         fresh = {}
         for at in range(0, len(asked), 10_000):
-            part = asked[at : at + 10_000]
-            coded = _tokenizer(tokenizer_file).encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            fresh.update(zip(part, (array("I", c.ids).tobytes() for c in coded)))
+            fresh.update(_encode_words(tokenizer_file, asked[at : at + 10_000]))
         ids = lambda w: fresh[w] if w in fresh else known[w]
         fresh.update({w: ids(stem) + ids(w[-1:]) for w, stem in stems.items()})
         if len(known) < KEPT_WORDS:
@@ -57,15 +54,44 @@ def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     return [b"".join(map(known.__getitem__, found)) for found in split]
 
 
-_tokenizers: dict[str, object] = {}
+def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids.
+
+    Words of letters alone are encoded as lines of 200, which are cut after each id that ends
+    a word. Should a line have other ends than its words, these are encoded one by one, like
+    all words with other characters.
+    """
+    tokenizer, ends_word = _tokenizer(tokenizer_file)
+    encode = lambda texts: (
+        np.array(c.ids, dtype="<u4")
+        for c in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    )
+    single, plain = [], []
+    for w in words:
+        (plain if w.decode().isalpha() else single).append(w)
+    lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
+    for line, ids in zip(lines, encode(map(b" ".join, lines))):
+        ends, coded = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        if len(ends) == len(line):
+            yield from zip(line, (coded[a:b] for a, b in zip([0, *ends], ends)))
+        else:
+            single += line
+    yield from zip(single, (ids.tobytes() for ids in encode(single)))
+
+
+_tokenizers: dict[str, tuple[object, np.ndarray]] = {}
 
 
-def _tokenizer(path: str):
-    """The tokenizer in a file, read once per worker."""
+def _tokenizer(path: str) -> tuple[object, np.ndarray]:
+    """The tokenizer in a file, read once per worker, and which of its ids end a word."""
     from tokenizers import Tokenizer
 
     if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_file(path)
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        _tokenizers[path] = tokenizer, ends_word
     return _tokenizers[path]
 
 
