@@ -229,7 +229,8 @@ def remove_repeats(
         (F.col("volume") != F.col("first.volume")) | (F.col("row") != F.col("first.row"))
     )
     copies = copies.groupBy("volume").agg(F.collect_list("row").alias("copies"))
-    tasks = volumes.select("volume").join(copies, "volume", "left")
+    # These lists grow with the files, so they are never broadcast.
+    tasks = volumes.select("volume").join(copies.hint("merge"), "volume", "left")
     tasks = materialize(tasks.select("volume", F.coalesce("copies", F.array().cast("array<long>")).alias("copies")), "copies")
     spread = lambda rows: rows.repartition(len(paths), "volume")
 
@@ -266,7 +267,7 @@ def remove_repeats(
                         ["gram", "key", "volume", "row", "start", "string"],
                     )
 
-    met = spread(tasks.join(hits, "volume")).mapInArrow(
+    met = spread(tasks.join(hits.hint("merge"), "volume")).mapInArrow(
         surroundings, f"gram long, key {dict(df.dtypes)[key]}, volume long, row long, start long, string binary"
     )
     met = met.repartition("gram").sortWithinPartitions("gram", F.col("key").asc_nulls_last(), "volume", "row", "start")
@@ -296,7 +297,7 @@ def remove_repeats(
                         table = table.append_column(name, column)
                     yield from table.to_batches()
 
-    return spread(tasks.join(repeated, "volume", "left")).mapInArrow(clean, schema)
+    return spread(tasks.join(repeated.hint("merge"), "volume", "left")).mapInArrow(clean, schema)
 
 
 def _take_out(body: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int, int]:
