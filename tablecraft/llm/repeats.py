@@ -245,7 +245,8 @@ def remove_repeats(
                     )
                     at += len(gram)
 
-    marked = spread(tasks).mapInArrow(grams, "gram long, volume long, run long")
+    # Read twice below, and dearer to find than to store.
+    marked = materialize(spread(tasks).mapInArrow(grams, "gram long, volume long, run long"), "q-grams")
     several = marked.groupBy(F.col("gram").alias("g")).agg(F.count("*").alias("n")).filter("n > 1").select("g")
     hits = marked.join(several, F.col("gram") == F.col("g"), "left_semi")
     hits = hits.groupBy("volume").agg(F.collect_list("run").alias("runs"))
