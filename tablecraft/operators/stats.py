@@ -204,33 +204,28 @@ def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): distinct non-NULL values of each column, coded 0, 1, ...
     in code-point order with no gaps.
 
-    The dictionary is stored once in the shared folder, so encoding reads it as a plain
-    scan however many columns it serves.
+    The dictionary is stored once in the shared folder with a partition for each column, so
+    encoding a column reads only its own codes.
     """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).alias("value")) for c in cols])
     values = df.select(F.explode(cells).alias("_c")).select("_c.*").filter(F.col("value").isNotNull()).distinct()
     ranked = rank_within_groups(values, "column_name", "value")
     codes = ranked.select("column_name", "value", F.col("_before").cast("bigint").alias("code"))
-    return materialize(codes, "category-codes")
+    return materialize(codes, "category-codes", partition_by=["column_name"])
 
 
 def encode_categories(
     df: DataFrame,
     cols: Sequence[str],
     codes: DataFrame,
-    broadcast_limit: int = 200_000,
 ) -> DataFrame:
     """Replace each column in ``cols`` by its code from ``codes``; missing values get -1.
 
-    Each dictionary is broadcast only when its entry count (read from the small per-column
-    count) is within ``broadcast_limit``; larger ones are joined with a shuffle.
+    Spark chooses each join by the measured size of the column's codes.
     """
-    sizes = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for i, c in enumerate(cols):
         d = codes.filter(F.col("column_name") == c).select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_k{i}"))
-        if sizes.get(c, 0) <= broadcast_limit:
-            d = F.broadcast(d)
         out = out.join(d, F.col(quote(c)) == F.col(f"_v{i}"), "left")
         out = out.withColumn(c, F.coalesce(F.col(f"_k{i}"), F.lit(-1).cast("bigint"))).drop(f"_v{i}", f"_k{i}")
     return out

@@ -61,7 +61,8 @@ def find_duplicates(
         F.explode(F.sequence((F.col("_before") + 1).cast("int"), (F.col("_before") + F.col("_copies")).cast("int"))),
     )
     surplus = numbered.filter(F.col("row_num") > 1).select(*[F.col(quote(c)) for c in cols], "row_num")
-    return surplus.orderBy(F.asc_nulls_first(quote(sort_by)))
+    # The later sort columns spread rows of one common or missing ``sort_by`` over tasks.
+    return surplus.orderBy(F.asc_nulls_first(quote(sort_by)), F.col(quote(order)), "row_num")
 
 
 def remove_duplicates(

@@ -56,14 +56,17 @@ def preview(raw: DataFrame, n: int = 5) -> DataFrame:
 def top_gross(prepared: DataFrame) -> DataFrame:
     """Every film by gross, highest first, with gross_rank = 1 + films with a higher gross.
 
-    The rank comes from per-value counts ranked by range, then joined back on gross.
+    The rank comes from per-value counts ranked by range, then joined back on gross. Ties
+    are sorted by the other columns, so that the many films without a gross spread over tasks.
     """
     counts = prepared.groupBy("gross").agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
     ranks = rank_within_groups(counts, "_all", "gross", weight="_n", descending=True).select(
         F.col("gross").alias("_g"), (F.col("_before") + 1).cast("bigint").alias("gross_rank")
     )
     joined = prepared.join(ranks, prepared["gross"] == ranks["_g"], "inner")
-    return joined.select("name", "year", "company", "budget", "gross", "gross_rank").orderBy(F.desc("gross"))
+    return joined.select("name", "year", "company", "budget", "gross", "gross_rank").orderBy(
+        F.desc("gross"), "name", "year", "company", "budget"
+    )
 
 
 def distinct_companies(raw: DataFrame) -> DataFrame:

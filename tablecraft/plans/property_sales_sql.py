@@ -35,6 +35,14 @@ FROM parcel_sales x JOIN parcel_sales y
   ON {_ci('x.ParcelID')} = {_ci('y.ParcelID')} AND x.UniqueID <> y.UniqueID
 WHERE x.PropertyAddress IS NULL"""
 
+PROPERTY_ADDRESS_OPTIONS = f"""
+SELECT MIN(ParcelID) AS ParcelID, COUNT(*) FILTER (PropertyAddress IS NULL) AS sales_without,
+  COUNT(PropertyAddress) AS sales_with, COUNT(DISTINCT PropertyAddress) AS distinct_addresses,
+  (ARRAY_AGG(PropertyAddress ORDER BY UniqueID NULLS FIRST, PropertyAddress)
+    FILTER (PropertyAddress IS NOT NULL))[1] AS first_address
+FROM parcel_sales WHERE ParcelID IS NOT NULL
+GROUP BY {_ci('ParcelID')} HAVING COUNT(*) > COUNT(PropertyAddress)"""
+
 
 def _filled(source: str) -> str:
     """Rows of ``source`` with the sibling fill applied, plus was_null."""

@@ -224,7 +224,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*found) if found else None
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared workspace and read it back.
 
     Cuts the lineage (a retried task reads the stored rows instead of recomputing them,
@@ -232,7 +232,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{workspace(spark)}/scratch/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    if partition_by:  # the columns keep their types and order
+        return spark.read.schema(df.schema).parquet(path).select(*[quote(c) for c in df.columns])
     return spark.read.parquet(path)
 
 

@@ -57,13 +57,22 @@ def normalized(rows) -> Counter:
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, ordered_by: list[str] | None = None):
-    """Spark result equals the DuckDB statement as a multiset (floats to 9 digits)."""
+    """Spark result equals the DuckDB statement as a multiset (floats to 9 digits).
+
+    It must also be sorted by ``ordered_by``: ``"a"`` for ascending with NULLs first, ``"-a"``
+    for descending with NULLs last.
+    """
     names, expected = duckdb_rows(data_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
     assert spark_df.columns == names, (spark_df.columns, names)
     types = [f.dataType.simpleString().upper() for f in spark_df.schema.fields]
     assert types == duckdb_types(data_dir, sql), (types, duckdb_types(data_dir, sql))
     assert len(got) == len(expected)
+    places = [(names.index(c.lstrip("-")), c.startswith("-")) for c in ordered_by or []]
+    ordered = list(got)
+    for i, descending in reversed(places):
+        ordered.sort(key=lambda r: (r[i] is not None, r[i]), reverse=descending)
+    assert [[r[i] for i, _ in places] for r in got] == [[r[i] for i, _ in places] for r in ordered]
     g, e = normalized(got), normalized(expected)
     if g != e:
         missing = list((e - g).items())[:5]

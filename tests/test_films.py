@@ -41,6 +41,10 @@ def test_matches_specification_sql_on_odd_rows(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
 
 
+def test_top_gross_is_sorted(spark, odd_dir):
+    assert_same_rows(jobs.film_top_gross(spark, odd_dir), odd_dir, sql.FILM_TOP_GROSS, ordered_by=["-gross"])
+
+
 def test_cardinality_within_five_percent(spark, odd_dir):
     got = {r["column_name"]: r["distinct_values"] for r in jobs.film_column_cardinality_approx(spark, odd_dir).collect()}
     for name, floating in sql.MOVIE_COLUMNS:

@@ -14,6 +14,7 @@ CASES = [
     ("sale_date_rejects", sql.SALE_DATE_REJECTS),
     ("null_property_addresses", sql.NULL_PROPERTY_ADDRESSES),
     ("property_address_candidates", sql.PROPERTY_ADDRESS_CANDIDATES),
+    ("property_address_options", sql.PROPERTY_ADDRESS_OPTIONS),
     ("property_address_fill", sql.PROPERTY_ADDRESS_FILL),
     ("address_fill_coverage", sql.ADDRESS_FILL_COVERAGE),
     ("property_address_split", sql.PROPERTY_ADDRESS_SPLIT),
@@ -43,6 +44,11 @@ def test_matches_specification_sql_on_odd_rows(spark, odd_dir, name, statement):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, statement)
 
 
+def test_duplicates_are_sorted_by_address(spark, odd_dir):
+    found = jobs.sale_duplicates(spark, odd_dir)
+    assert_same_rows(found, odd_dir, sql.SALE_DUPLICATES, ordered_by=["PropertyAddress"])
+
+
 PROFILES = [
     ("parcel_sales_null_profile", sql.PARCEL_SALES_NULL_PROFILE),
     ("parcel_sales_schema_profile", sql.PARCEL_SALES_SCHEMA_PROFILE),
