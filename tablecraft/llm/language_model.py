@@ -1,4 +1,4 @@
-"""A bigram language model whose counts live in a Bloom filter that every worker holds."""
+"""A bigram language model whose counts live in a Bloom filter that is built and asked in parts."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.llm import files
 from tablecraft.sources.tables import materialize
 
 END = np.uint64(0x5E0D)  # stands for the token that ends every text
 KEPT_WORDS = 500_000  # words whose hash a worker remembers
-PIECE_TOKENS = 2_000_000
+PIECE_TOKENS = 2_000_000  # tokens that are counted at a time
+SCORED_TOKENS = 4_000_000  # tokens for which each part of the filter is read once
+PART_TOKENS = 4_000_000  # training tokens for each part of the filter
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -59,19 +62,27 @@ class CountFilter:
     hundred unknown ones seems to have the lowest level.
     """
 
-    BASE, PROBES, BITS = 1.25, 8, 12
+    PROBES, BITS = 8, 12
+    LEAST = np.unique(np.ceil(1.25 ** np.arange(180)))  # the smallest count of each level
+    MIDDLE = np.concatenate([[0], np.sqrt(LEAST * np.append(LEAST[1:] - 1, LEAST[-1]))])
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, least: float):
-        """``least``: the count from which n-grams are listed, which has level 1."""
-        self.least = least
-        levels = 1 + np.floor(np.log(np.maximum(counts / least, 1)) / np.log(self.BASE) + 1e-9).astype(np.int64)
-        self.size = max(64, -(-int(levels.sum()) * self.BITS // 8) * 8)
-        bits = np.zeros(self.size, dtype=bool)
+    def __init__(self, bits: np.ndarray):
+        self.bits, self.size = bits, 8 * len(bits)
+
+    @classmethod
+    def build(cls, grams: np.ndarray, counts: np.ndarray) -> CountFilter:
+        levels = cls.levels(counts)
+        made = cls(np.zeros(max(8, -(-int(levels.sum()) * cls.BITS // 8)), dtype=np.uint8))
+        bits = np.zeros(made.size, dtype=bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            members = grams[levels >= level]
-            for place in self._places(members, level):
+            for place in made._places(grams[levels >= level], level):
                 bits[place] = True
-        self.bits = np.packbits(bits)
+        made.bits = np.packbits(bits)
+        return made
+
+    @classmethod
+    def levels(cls, counts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(cls.LEAST, counts, side="right")
 
     def _places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
         first = _mix(grams + np.uint64(level * int(ODD[1]) % (1 << 64)))
@@ -92,11 +103,11 @@ class CountFilter:
             open_ = open_[members]
             levels[open_] = level
             level += 1
-        return np.where(levels > 0, self.least * self.BASE ** (levels - 0.5), 0.0)
+        return self.MIDDLE[levels]
 
 
-def _count(df: DataFrame, text: str, kept: np.ndarray | None) -> DataFrame:
-    """How often each token occurs, or each pair of two tokens that are both among ``kept``."""
+def _count(df: DataFrame, text: str, pairs: bool) -> DataFrame:
+    """How often each token or pair (``gram``) occurs (``n``) in pieces of the texts, a row for each piece."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(pieces: list[np.ndarray]) -> pa.RecordBatch:
@@ -107,10 +118,7 @@ def _count(df: DataFrame, text: str, kept: np.ndarray | None) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 tokens, _ = _tokens(batch.column(0).slice(at, 500).to_pylist())
-                if kept is not None:
-                    known = _among(tokens, kept)[0]
-                    tokens = _pairs(tokens)[known & np.concatenate([[True], known[:-1]])]
-                pieces.append(tokens)
+                pieces.append(_pairs(tokens) if pairs else tokens)
                 held += len(tokens)
                 if held >= PIECE_TOKENS:
                     yield counted(pieces)
@@ -118,8 +126,51 @@ def _count(df: DataFrame, text: str, kept: np.ndarray | None) -> DataFrame:
         if held:
             yield counted(pieces)
 
-    rows = df.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "gram long, n long")
-    return rows.groupBy("gram").agg(F.sum("n").alias("n"))
+    return df.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "gram long, n long")
+
+
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the filter that each n-gram belongs to; it rises with the n-gram's hash."""
+    return ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _write_filter(grams: DataFrame, parts: int) -> list[str | None]:
+    """Write a ``CountFilter`` for each part of the n-grams, and return the parts' files.
+
+    ``grams`` may count an n-gram in several rows. Each part is built by one task.
+    """
+    folder = files.new_folder(grams.sparkSession, "ngrams")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
+        if not found:
+            return
+        grams, n = (np.concatenate(c) for c in zip(*found))
+        grams, back = np.unique(grams, return_inverse=True)
+        n, owner = np.bincount(back, n), _part(grams, parts)
+        for part in np.unique(owner).tolist():
+            out, path = files.create(folder, ".bloom")
+            with out:
+                out.write(CountFilter.build(grams[owner == part], n[owner == part]).bits.tobytes())
+            yield pa.RecordBatch.from_pydict({"part": [part], "path": [path]})
+
+    part = F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(parts).cast("long"), 32).cast("int")
+    written = grams.repartitionById(parts, part).mapInArrow(build, "part long, path string").collect()  # a row for each part
+    paths = {r["part"]: r["path"] for r in written}
+    return [paths.get(i) for i in range(parts)]
+
+
+def _ask_filter(paths: list[str | None], asked: list[np.ndarray]) -> list[np.ndarray]:
+    """The counts of the n-grams in each sorted array; one part of the filter is held at a time."""
+    counts = [np.zeros(len(grams)) for grams in asked]
+    bounds = [np.searchsorted(_part(grams, len(paths)), np.arange(len(paths) + 1)) for grams in asked]
+    for i, path in enumerate(paths):
+        if path and any(b[i] < b[i + 1] for b in bounds):
+            with files.open_for_reading(path) as source:
+                part = CountFilter(np.frombuffer(source.read(), dtype=np.uint8))
+            for grams, n, b in zip(asked, counts, bounds):
+                n[b[i] : b[i + 1]] = part.counts(grams[b[i] : b[i + 1]])
+    return counts
 
 
 def _among(tokens: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,63 +194,71 @@ def score_texts(
     missing ``train`` as false. Without training texts everything is unknown. Repeated rows each get a score.
 
     The model mixes the share of a token after the one before it (``pair_weight``) with its
-    share of all tokens. Its counts come from a ``CountFilter`` of every token and pair that
-    makes up at least one in ``max_listed`` of the training tokens. There can't be more of either than
-    ``max_listed``, however large the corpus, which bounds what workers hold; rarer tokens share
-    the rest of the probability evenly. The exact counts of rare tokens are joined.
+    share of all tokens. Workers hold the exact counts of the tokens that make up at least one
+    in ``max_listed`` of the training tokens, of which there can't be more than ``max_listed``.
+    All other tokens and all pairs are in a ``CountFilter``, which is split by n-gram into
+    parts, more of them for a larger corpus; a worker reads one part after the other for a few million
+    tokens. For ``base_score`` the exact counts of rare tokens are joined.
     """
     spark = df.sparkSession
     training = df.filter(train)
-    counts = materialize(_count(training, text, None), "token-counts")
-    total, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    total = total or 0
+    counts = materialize(_count(training, text, False).groupBy("gram").agg(F.sum("n").alias("n")), "token-counts")
+    # One row for each different count; n of them need n * n / 2 tokens.
+    kinds = counts.groupBy("n").agg(F.count("*").alias("kinds")).toArrow()
+    n, kinds = kinds["n"].to_numpy(), kinds["kinds"].to_numpy()
+    total, distinct, once = int(n @ kinds), int(kinds.sum()), int(kinds[n == 1].sum())
     least = max(1.0, total / max_listed)
-
-    def listed(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = rows.filter(F.col("n") >= least).toArrow()  # at most max_listed rows
-        grams, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
-        order = np.argsort(grams)
-        return grams[order], n[order]
-
-    kept, exact = listed(counts)
-    single = CountFilter(kept, exact, least)
-    double = CountFilter(*listed(_count(training, text, kept)), least)
-    estimated = max(1.0, float(single.counts(kept).sum()))
-    # Rare and unseen tokens get the share of tokens that are rare or were seen only once.
-    unlisted = total - int(exact.sum())
-    rare_share = (unlisted + once) / (total + once) if total else 1.0
-    rare = rare_share / (distinct - len(kept) + 1)
+    estimated = max(1.0, float(np.where(n >= least, n, CountFilter.MIDDLE[CountFilter.levels(n)]) @ kinds))
+    listed = counts.filter(F.col("n") >= least).toArrow()  # at most max_listed rows
+    kept, exact = listed["gram"].to_numpy().view(np.uint64), listed["n"].to_numpy()
+    order = np.argsort(kept)
+    kept, exact = kept[order], exact[order]
+    grams = _count(training, text, True).union(counts.filter(F.col("n") < least))
+    paths = _write_filter(grams, 1 + total // PART_TOKENS)
+    unseen = once / (total + once) if total else 1.0  # unseen tokens get the share of those seen once
+
+    def scored(rows: list[pa.RecordBatch], tokens: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        starts = np.cumsum(sizes) - sizes
+        unique, back = np.unique(tokens, return_inverse=True)
+        pairs, where = np.unique(_pairs(tokens), return_inverse=True)
+        found, place = _among(unique, kept)
+        n = np.where(found, exact[place] if len(kept) else 0, 0).astype(np.float64)
+        base = np.where(found, np.log10(n + 0.5), 0.0)[back]
+        n[~found], together = _ask_filter(paths, [unique[~found], pairs])
+        known, n, together = found[back], n[back], together[where]
+        alone = np.where(n > 0, (1 - unseen) * n / estimated, unseen)
+        before = np.concatenate([[n[-1]], n[:-1]])  # the last token is an end, like the one before the first
+        together = np.where(n > 0, np.minimum(together / np.maximum(before, 1), 1), 0)
+        chance = np.where(before > 0, pair_weight * together + (1 - pair_weight) * alone, alone)
+        unknown = np.concatenate([[0], np.cumsum(~known)])
+        offsets = np.concatenate([unknown[starts], unknown[-1:]]).astype(np.int32)
+        table = pa.Table.from_batches(rows)
+        return pa.RecordBatch.from_arrays(
+            [
+                table.column(0).combine_chunks(), table.column(1).combine_chunks(), pa.array(sizes),
+                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                pa.array(np.add.reduceat(base, starts)),
+                pa.array(np.add.reduceat(np.log10(chance), starts)),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[~known].view(np.int64))),
+            ],
+            ["row", "key", "n_tokens", "known", "base", "score", "rare"],
+        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, tokens, sizes, held = [], [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                tokens, sizes = _tokens(part.column(2).to_pylist())
-                starts = np.cumsum(sizes) - sizes
-                unique, back = np.unique(tokens, return_inverse=True)
-                found, place = _among(unique, kept)
-                base = np.where(found, np.log10(exact[place] + 0.5) if len(kept) else 0.0, 0.0)[back]
-                known = found[back]
-                n = single.counts(unique)[back]
-                alone = np.where(n > 0, (1 - rare_share) * n / estimated, rare)
-                before = np.concatenate([[n[-1]], n[:-1]])  # the last token is an end, like the one before the first
-                both = np.flatnonzero((n > 0) & (before > 0))
-                pairs, where = np.unique(_pairs(tokens)[both], return_inverse=True)
-                together = np.zeros(len(tokens))
-                together[both] = np.minimum(double.counts(pairs)[where] / before[both], 1)
-                chance = np.where(before > 0, pair_weight * together + (1 - pair_weight) * alone, alone)
-                unknown = np.concatenate([[0], np.cumsum(~known)])
-                offsets = np.concatenate([unknown[starts], unknown[-1:]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0), part.column(1), pa.array(sizes),
-                        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(np.log10(chance), starts)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[~known].view(np.int64))),
-                    ],
-                    ["row", "key", "n_tokens", "known", "base", "score", "rare"],
-                )
+                found = _tokens(part.column(2).to_pylist())
+                rows.append(part.select([0, 1]))
+                tokens.append(found[0])
+                sizes.append(found[1])
+                held += len(found[0])
+                if held >= SCORED_TOKENS:
+                    yield scored(rows, np.concatenate(tokens), np.concatenate(sizes))
+                    rows, tokens, sizes, held = [], [], [], 0
+        if rows:
+            yield scored(rows, np.concatenate(tokens), np.concatenate(sizes))
 
     texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     kinds = f"row long, key {dict(df.dtypes)[key]}, n_tokens long, known long, base double, score double, rare array<long>"

@@ -256,3 +256,20 @@ def test_language_model_counts_and_held_out_accuracy(docs, empty, texts):
     held_out = [r for r in rows if r["doc_id"] is not None and r["doc_id"] % 3 == 1]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
     assert language_model.score_texts(empty, train).count() == 0
+
+
+def test_language_model_knows_rare_pairs_of_any_corpus(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 5_000)
+    train = F.col("doc_id") % 3 != 1
+    whole = {(r["doc_id"], r["n_tokens"]): r for r in language_model.score_texts(docs, train).collect()}
+    for r in language_model.score_texts(docs, train, max_listed=20).collect():  # hardly a token is held exactly
+        same = whole[r["doc_id"], r["n_tokens"]]
+        assert r["n_known"] == same["n_known"] and r["base_score"] == pytest.approx(same["base_score"])
+        assert r["score"] == pytest.approx(same["score"], rel=0.05)
+
+
+def test_filter_holds_every_count():
+    grams = np.random.default_rng(4).integers(0, 2**63, 20_000).astype(np.uint64)
+    counts = np.arange(20_000) % 40 + 1
+    rated = language_model.CountFilter.build(grams, counts).counts(grams)
+    assert (rated >= counts / 1.25).all() and (np.abs(rated / counts - 1) < 0.25).mean() > 0.98
