@@ -32,7 +32,8 @@ def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
 
     For tokenizers that drop white space, ignore the case of A-Z, and part letters from
     punctuation: each word is encoded once and then remembered, which gives the ids of the
-    whole text. A comma or full stop after letters is a token of its own.
+    whole text. A comma or full stop after letters is a token of its own, but not after a letter
+    that the tokenizer takes apart into a letter and a mark.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     known = _known.setdefault(tokenizer_file, {})
@@ -40,7 +41,8 @@ def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     split = [(t if "<|" in t else t.lower() if t.isascii() else t).encode().split() for t in (t or "" for t in texts)]
     new = {w for found in split for w in found if w not in known}
     if new:
-        stems = {w: w[:-1] for w in new if w[-1:] in b",." and w[:-1].decode().isalpha()}
+        tokenizer, _ = _tokenizer(tokenizer_file)
+        stems = {w: w[:-1] for w in new if w[-1:] in b",." and _of_letters(tokenizer, w[:-1].decode())}
         asked = list(({b",", b"."} | (new - stems.keys()) | set(stems.values())) - known.keys())
         fresh = {}
         for at in range(0, len(asked), 10_000):
@@ -68,7 +70,7 @@ def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[byt
     )
     single, plain = [], []
     for w in words:
-        (plain if w.decode().isalpha() else single).append(w)
+        (plain if _of_letters(tokenizer, w.decode()) else single).append(w)
     lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
     for line, ids in zip(lines, encode(map(b" ".join, lines))):
         ends, coded = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist(), ids.tobytes()
@@ -79,6 +81,13 @@ def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[byt
     yield from zip(single, (ids.tobytes() for ids in encode(single)))
 
 
+def _of_letters(tokenizer: object, word: str) -> bool:
+    """Whether a word consists of letters alone, and still does when the tokenizer has normalized it."""
+    if word.isascii() or not word.isalpha() or tokenizer.normalizer is None:
+        return word.isalpha()
+    return tokenizer.normalizer.normalize_str(word).isalpha()
+
+
 _tokenizers: dict[str, tuple[object, np.ndarray]] = {}
 
 

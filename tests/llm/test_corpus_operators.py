@@ -273,3 +273,14 @@ def test_filter_holds_every_count():
     counts = np.arange(20_000) % 40 + 1
     rated = language_model.CountFilter.build(grams, counts).counts(grams)
     assert (rated >= counts / 1.25).all() and (np.abs(rated / counts - 1) < 0.25).mean() > 0.98
+
+
+def test_marks_after_letters_that_are_taken_apart():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up words that end in a Turkish, a Bengali, a pointed Hebrew and a plain letter.
+    found = [f"{word}{mark} end" for word in ("AL\u0130", "\u0995\u09df", "\u05d0\ufb2a", "caf\u00e9") for mark in (".", ",", "")]
+    wanted = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in found]
+    assert token_files.encode_texts(path, found) == wanted
