@@ -37,15 +37,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, each copy a row: up to twice or not at all.
 
-    The mix is computed without the texts, which are joined to it by document id. A document
-    without an id gets one from its place in the table for this.
+    The mix is computed without the texts, which are joined to it by a number that each row is
+    stored with, as document ids may be missing or repeated.
     """
-    place = F.coalesce(F.col("doc_id"), -1 - F.monotonically_increasing_id())
-    sized = materialize(docs.select(place.alias("id"), "source", word_count(F.col("text")).alias("size")), "sizes")
+    numbered = materialize(docs.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    sized = materialize(numbered.select("id", "source", word_count(F.col("text")).alias("size")), "sizes")
     mixed, _ = mix_evenly_weighted(sized)
     taken = mixed.filter(F.size("counted_for") > 0).select("id", "counted_for")
-    joined = docs.withColumn("id", place).join(taken, "id")
-    return joined.withColumn("copy", F.explode("counted_for")).select(*docs.columns)
+    return numbered.join(taken, "id").withColumn("copy", F.explode("counted_for")).select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

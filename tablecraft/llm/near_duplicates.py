@@ -178,11 +178,16 @@ def group_near_duplicates(
 def drop_near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """The rows of ``df`` without all but the smallest key of each group of near duplicates.
+    """The first row by ``key`` of each group of near duplicates in ``df``.
 
-    Of rows that repeat a key one stays. Rows without a key can't be told apart and all stay.
+    Rows are told apart by a number that they are stored with, so different texts under one key all
+    stay, and copies without a key go like others. A missing key comes last.
     """
-    id_ = F.col(f"`{key}`")
-    groups = group_near_duplicates(df.filter(id_.isNotNull()), key, text, shingle_words, max_bits)
-    first = groups.filter(id_ == F.col("component_id")).select(key).distinct()
-    return df.filter(id_.isNotNull()).join(first, key, "left_semi").dropDuplicates([key]).union(df.filter(id_.isNull()))
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(df.select(F.struct("*").alias("row"), number), "documents")
+    id_ = F.col("row").getField(key)
+    place = F.struct(id_.isNull().alias("last"), id_.alias("key"), "number").alias("place")
+    placed = rows.select(place, F.col("row").getField(text).alias("text"))
+    groups = group_near_duplicates(placed, "place", "text", shingle_words, max_bits)
+    first = groups.filter(F.col("place.number") == F.col("component_id.number")).select("place.number")
+    return rows.join(first, "number", "left_semi").select("row.*")

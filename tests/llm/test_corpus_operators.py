@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablecraft.llm import (
     huffman,
     language_model,
@@ -284,3 +285,19 @@ def test_marks_after_letters_that_are_taken_apart():
     found = [f"{word}{mark} end" for word in ("AL\u0130", "\u0995\u09df", "\u05d0\ufb2a", "caf\u00e9") for mark in (".", ",", "")]
     wanted = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in found]
     assert token_files.encode_texts(path, found) == wanted
+
+
+def test_different_texts_under_one_key_stay(spark):
+    rng = random.Random(8)
+    found = [" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(6)]
+    rows = [(7, t) for t in found[:4]] + [(None, found[4]), (None, found[4]), (None, found[5]), (9, found[5]), (8, found[0])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(7, t) for t in found[:4]] + [(None, found[4]), (9, found[5])]
+    assert Counter(map(tuple, kept)) == Counter(wanted)
+
+
+def test_mix_takes_rows_of_one_key_apart(spark):
+    rows = [(1 if i % 2 else None, f"word{i} " * 5, "en", f"s{i % 2}", 30) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    taken = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert len(taken) > 30 and max(taken.values()) <= 2
