@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tablecraft.sources.tables import materialize
 GRAM = 40  # bytes of the q-grams that open the initial buckets
 CHUNK_BYTES = 1 << 20  # text that is searched for q-grams at a time
 PIECE_BYTES = 1 << 23  # suffixes that are sorted at a time
+COMMON_RUNS = 1000  # runs above which a q-gram's strings are compared one by one, in many tasks
+HELD_STRINGS = 200_000  # of those, the strings that a task holds to find equal ones
 
 
 def _windows_of_eight(data: np.ndarray) -> np.ndarray:
@@ -137,11 +141,49 @@ def _later_starts(strings: list[bytes], length: int) -> list[tuple[int, int, int
     return list(zip(run[at[first]].tolist(), offset[at[first]].tolist(), offset[at[last]].tolist()))
 
 
+class _CommonStrings:
+    """The strings of very common q-grams in one file, of equal ones only the earliest.
+
+    A partial aggregate: strings wait by their digest, and whichever of two equal ones comes later
+    in the corpus is repeated. The earliest ones go on to meet those of other files.
+    """
+
+    def __init__(self, keys: pa.ChunkedArray, length: int):
+        self.order = np.empty(len(keys), dtype=np.int64)
+        self.order[pc.sort_indices(keys).to_numpy()] = np.arange(len(keys))  # a missing key last, ties as stored
+        self.length, self.earliest, self.repeated = length, {}, []
+
+    def add(self, row: int, start: int, run: bytes) -> None:
+        rank = int(self.order[row])
+        for i in range(len(run) - self.length + 1):
+            digest, place = blake2b(run[i : i + self.length], digest_size=16).digest(), (rank, start + i, row)
+            first = self.earliest.setdefault(digest, place)
+            if first is not place:
+                self.earliest[digest] = min(first, place)
+                self._repeat(*max(first, place)[1:])
+
+    def _repeat(self, start: int, row: int) -> None:
+        last = self.repeated[-1] if self.repeated else None
+        if last and last[0] == row and last[2] == start + self.length - 1:
+            last[2] += 1
+        else:
+            self.repeated.append([row, start, start + self.length])
+
+    def take(self) -> list[tuple[int, int, int, int, bytes]]:
+        """What was found so far: (group, row, start, end, rest of the digest, empty for repeated stretches)."""
+        rows = [(row, row, start, end, b"") for row, start, end in self.repeated]
+        for digest, (_, start, row) in self.earliest.items():
+            rows.append((int.from_bytes(digest[:8], "little", signed=True), row, start, start + self.length, digest[8:]))
+        self.earliest, self.repeated = {}, []
+        return rows
+
+
 def _search_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated stretches (volume, row, start, end) of runs that come by q-gram and place.
 
     A run that equals an earlier one of its q-gram is repeated as a whole and not kept. The
     others wait until several q-grams are complete, and have their suffixes sorted together.
+    What ``_CommonStrings`` gives comes among them: repeated stretches, and digests to compare.
     """
     waiting: list[tuple] = []
     seen: set[bytes] = set()
@@ -163,7 +205,7 @@ def _search_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
     for batch in batches:
         found = []
-        for gram, volume, row, start, string in zip(*(c.to_pylist() for c in batch.columns)):
+        for gram, volume, row, start, end, string in zip(*(c.to_pylist() for c in batch.columns)):
             if gram != current:
                 close()
                 if size >= PIECE_BYTES:
@@ -172,10 +214,11 @@ def _search_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                     size = 0
                 current, begun = gram, len(waiting)
                 seen.clear()
-            if string in seen:
-                found.append((volume, row, start, start + len(string)))
-            else:
-                seen.add(string)
+            if not string or string in seen:
+                found.append((volume, row, start, end))
+                continue
+            seen.add(string)
+            if len(string) >= length:
                 waiting.append((gram, volume, row, start, string))
                 size += len(string)
         yield as_batch(found)
@@ -201,6 +244,8 @@ def remove_repeats(
        Only q-grams that occur several times go on.
     3. Their surroundings meet by q-gram, where the suffixes are sorted until strings of
        ``length`` bytes share a bucket exactly if they are equal. All but the first start earlier too.
+       The strings of a very common q-gram meet by their own digests instead, each file's earliest ones
+       only, so that no task holds all surroundings of a passage that much of the corpus shares.
     4. Each file gets its stretches back and takes them out.
     """
     if length < GRAM + 8:
@@ -246,32 +291,55 @@ def remove_repeats(
                     at += len(gram)
 
     marked = spread(tasks).mapInArrow(grams, "gram long, volume long, run long")
-    several = marked.groupBy(F.col("gram").alias("g")).agg(F.count("*").alias("n")).filter("n > 1").select("g")
-    hits = marked.join(several, F.col("gram") == F.col("g"), "left_semi")
-    hits = hits.groupBy("volume").agg(F.collect_list("run").alias("runs"))
+    # Stored, so that Spark can split the join where a q-gram is very common.
+    several = marked.groupBy(F.col("gram").alias("g")).agg(F.count("*").alias("n")).filter("n > 1")
+    several = materialize(several, "repeated-grams")
+    hits = marked.join(several.hint("merge"), F.col("gram") == F.col("g"))
+    common = F.when(F.col("n") > COMMON_RUNS, F.col("run"))
+    hits = hits.groupBy("volume").agg(F.collect_list("run").alias("runs"), F.collect_list(common).alias("common"))
+
+    names = ["gram", "key", "volume", "row", "start", "end", "string"]
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for volume, without, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            for volume, without, runs, common in zip(*(c.to_pylist() for c in batch.columns)):
                 wanted, at = np.sort(np.array(runs, dtype=np.int64)), 0
+                often = np.isin(wanted, np.array(common, dtype=np.int64))
                 keys = pa.chunked_array([t.column(0).combine_chunks() for t in _volumes(paths, volume, [key])])
+                strings_of_common = _CommonStrings(keys, length)
+
+                def spread_out() -> pa.RecordBatch:
+                    found = strings_of_common.take()
+                    group, row, start, end, rest = zip(*found) if found else [()] * 5
+                    return pa.RecordBatch.from_arrays(
+                        [pa.array(group, pa.int64()), keys.take(pa.array(row, pa.int64())).combine_chunks(),
+                         pa.array([volume] * len(row), pa.int64()), pa.array(row, pa.int64()),
+                         pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(rest, pa.binary())], names,
+                    )
+
                 for data, gram, rows, first, last, begins in _runs_of_file(paths, volume, text, without, length):
-                    here = wanted[np.searchsorted(wanted, at) : np.searchsorted(wanted, at + len(gram))] - at
+                    span = slice(*np.searchsorted(wanted, [at, at + len(gram)]))
+                    here, many = wanted[span][~often[span]] - at, wanted[span][often[span]] - at
                     at += len(gram)
                     body = data.tobytes()
+                    for row, a, b, begin in zip(*(c[many].tolist() for c in (rows, first, last, begins))):
+                        strings_of_common.add(row, a - begin, body[a : b + length])
+                        if len(strings_of_common.earliest) >= HELD_STRINGS:
+                            yield spread_out()
                     strings = [body[a : b + length] for a, b in zip(first[here].tolist(), last[here].tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(gram[here].view(np.int64)), keys.take(pa.array(rows[here])).combine_chunks(),
                          pa.array(np.full(len(here), volume)), pa.array(rows[here]),
-                         pa.array((first - begins)[here]), pa.array(strings, pa.binary())],
-                        ["gram", "key", "volume", "row", "start", "string"],
+                         pa.array((first - begins)[here]), pa.array((last - begins)[here] + length),
+                         pa.array(strings, pa.binary())], names,
                     )
+                yield spread_out()
 
     met = spread(tasks.join(hits.hint("merge"), "volume")).mapInArrow(
-        surroundings, f"gram long, key {dict(df.dtypes)[key]}, volume long, row long, start long, string binary"
+        surroundings, f"gram long, key {dict(df.dtypes)[key]}, volume long, row long, start long, end long, string binary"
     )
     met = met.repartition("gram").sortWithinPartitions("gram", F.col("key").asc_nulls_last(), "volume", "row", "start")
-    met = met.select("gram", "volume", "row", "start", "string")
+    met = met.select("gram", "volume", "row", "start", "end", "string")
     repeated = met.mapInArrow(lambda b: _search_repeats(b, length), "volume long, row long, start long, end long")
     repeated = repeated.groupBy("volume").agg(F.collect_list(F.struct("row", "start", "end")).alias("repeated"))
 

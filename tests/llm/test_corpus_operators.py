@@ -301,3 +301,27 @@ def test_mix_takes_rows_of_one_key_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     taken = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert len(taken) > 30 and max(taken.values()) <= 2
+
+
+def test_common_passages_are_spread(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 2)
+    monkeypatch.setattr(repeats, "HELD_STRINGS", 500)
+    test_repeats_by_brute_force(docs, empty)
+    # Made-up texts that share a passage between different neighbours.
+    rng = random.Random(9)
+    passage, noise = "".join(rng.choices("abcdefgh", k=150)), lambda: "".join(rng.choices("ijklmnop", k=120))
+    table = spark.createDataFrame([(-i, noise() + passage + noise(), "r", "s") for i in range(50)], SCHEMA).repartition(4)
+    met, search = spark.sparkContext.accumulator(0), repeats._search_repeats
+
+    def count_texts(batches, length):
+        for batch in batches:
+            met.add(sum(len(s) >= length for s in batch.column(5).to_pylist()))
+            yield from search(iter([batch]), length)
+
+    test_repeats_by_brute_force(table, empty)
+    monkeypatch.setattr(repeats, "_search_repeats", count_texts)
+    repeats.remove_repeats(table).collect()
+    assert met.value == 0  # no surroundings of the passage meet in one task
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 1000)
+    repeats.remove_repeats(table).collect()
+    assert met.value >= 50
