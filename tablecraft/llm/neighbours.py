@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.sources.tables import materialize
+
 
 @dataclass
 class Node:
@@ -144,7 +146,8 @@ def nearest(
     usable = usable & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull()
     clean = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(usable)
     answer = "query_id long, rank int, vec_id long, score double"
-    vectors, queries = clean(vectors), clean(queries)
+    # Repeated rows would take the places of others among the best of a block.
+    vectors, queries = materialize(clean(vectors).distinct(), "vectors"), clean(queries).distinct()
     first = vectors.select(F.size("embedding").alias("n")).first()
     if first is None:
         return spark.createDataFrame([], answer)

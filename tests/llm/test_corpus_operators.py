@@ -325,3 +325,16 @@ def test_common_passages_are_spread(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(repeats, "COMMON_RUNS", 1000)
     repeats.remove_repeats(table).collect()
     assert met.value >= 50
+
+
+def test_repeated_vectors_leave_room_for_others(spark):
+    points = np.random.default_rng(6).normal(size=(400, 8)) + 3
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    rows += [(400, [9.0] * 8)] * 30  # the best answer to every query
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id < 5"), k=10, visit_share=1.0).collect()
+    for q in range(5):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        got = [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q]
+        assert got == [400, *np.argsort(-scores)[:9].tolist()]
