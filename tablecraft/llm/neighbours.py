@@ -58,23 +58,26 @@ def leaves_of(tree: Node, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def search_order(forest: list[Node], vector: np.ndarray, visits: int) -> list[int]:
+def search_order(forest: list[Node], vector: np.ndarray, visits: int, sizes: np.ndarray, least: int) -> list[int]:
     """The ``visits`` leaves that lie nearest to a vector, over all trees.
 
+    There are more if no tree's leaves among them hold ``least`` vectors; ``sizes`` has how many each leaf holds.
+
     One priority queue holds the open branches of every tree. A branch waits by the squared
     distances to the cuts that separate it from the vector.
     """
-    queue = [(0.0, i, tree) for i, tree in enumerate(forest)]
-    pushed, found = len(queue), []
-    while queue and len(found) < visits:
-        far, _, node = heapq.heappop(queue)
+    queue = [(0.0, i, i, tree) for i, tree in enumerate(forest)]
+    pushed, found, held = len(queue), [], [0] * len(forest)
+    while queue and (len(found) < visits or max(held) < least):
+        far, _, of, node = heapq.heappop(queue)
         while node.normal is not None:
             margin = float(vector @ node.normal) - node.cut
             near, other = (node.below, node.above) if margin < 0 else (node.above, node.below)
-            heapq.heappush(queue, (far + margin * margin, pushed, other))
+            heapq.heappush(queue, (far + margin * margin, pushed, of, other))
             pushed += 1
             node = near
         found.append(node.leaf)
+        held[of] += int(sizes[node.leaf])
     return found
 
 
@@ -137,7 +140,7 @@ def nearest(
 
     The trees are fitted to a random sample of about ``fit_rows`` vectors, and every vector is
     in one leaf of each tree. A query visits ``visit_share`` of all leaves, the nearest first,
-    and ranks all rows of those exactly. Where vectors have few near neighbours, as random
+    or more until ``k`` others are within reach, and ranks all rows of those exactly. Where vectors have few near neighbours, as random
     ones in many dimensions, recall needs a large share; where they cluster, a small one does.
     Rows and queries meet in blocks of about ``block_rows``, however full a leaf is.
     """
@@ -160,6 +163,8 @@ def nearest(
     forest = [grow_tree(points, leaves, np.random.default_rng([seed, t]), ids) for t in range(trees)]
     n_leaves = next(ids, trees * leaves)
     visits = max(trees, round(visit_share * n_leaves))
+    # The sample's vectors in each leaf: all of a small table, and never more than there are.
+    sizes = np.bincount(np.concatenate([leaves_of(tree, points) for tree in forest]), minlength=n_leaves)
     row_blocks = max(1, -(-n // (leaves * block_rows)))
     query_blocks = max(1, -(-asked // block_rows))
 
@@ -172,7 +177,7 @@ def nearest(
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [search_order(forest, q, visits) for q in _matrix(batch["vector"])]
+            found = [search_order(forest, q, visits, sizes, k + 1) for q in _matrix(batch["vector"])]
             yield batch.append_column("leaf", pa.array(found, pa.list_(pa.int64())))
 
     # A leaf's rows are dealt over row_blocks and its queries over query_blocks: a row goes to

@@ -338,3 +338,10 @@ def test_repeated_vectors_leave_room_for_others(spark):
         scores[q] = -np.inf
         got = [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q]
         assert got == [400, *np.argsort(-scores)[:9].tolist()]
+
+
+def test_small_tables_give_all_neighbours(spark):
+    points = np.random.default_rng(7).normal(size=(10, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = Counter(r["query_id"] for r in neighbours.nearest(table, table).collect())
+    assert found == dict.fromkeys(range(10), 9)
