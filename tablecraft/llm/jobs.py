@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import language_model, length_buckets, mixing, neighbours, quality, repeats, sharding, warc
+from tablecraft.llm import (
+    divergence,
+    language_model,
+    length_buckets,
+    merkle,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+    warc,
+)
 from tablecraft.llm import near_duplicates as simhash
 from tablecraft.llm import token_files as ids
 from tablecraft.llm.text import whole_text, word_count
@@ -126,3 +138,35 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     scores = language_model.score_texts(docs, ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and each one's most typical terms."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that has not seen the labels of a third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    scores = toxicity.score_toxicity(docs, labels)
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the data set, tried with a third of the texts altered."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(
+        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+        merkle.leaf_digest(*fields, F.translate("text", capitals, capitals.lower())),
+    )
+    proved = merkle.prove_rows(docs, "lang", "doc_id", merkle.leaf_digest(*fields, F.col("text")), altered)
+    beside = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
+    return proved.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        "folded_root", "verified",
+    )
