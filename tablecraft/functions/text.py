@@ -43,3 +43,9 @@ def last_field(col: Column | str, delim: str = " ") -> Column:
 def extract_year(col: Column | str) -> Column:
     """First run of four consecutive ASCII digits, as text; NULL when there is none."""
     return F.regexp_substr(as_column(col).cast("string"), F.lit("[0-9]{4}"))
+
+
+def whole_dollars(col: Column | str) -> Column:
+    """Whole dollars from text such as '$240,000' or '240000': 1 to 18 digits beside '$' and ','; else NULL."""
+    digits = F.regexp_replace(as_column(col), "[$,]", "")
+    return F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("bigint"))

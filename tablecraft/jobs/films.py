@@ -144,3 +144,13 @@ def film_exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("film_revenue_drivers", high_correlations(encoded, 0.5, encoded.columns)),
     ]
     return store_steps(spark, steps)
+
+
+def film_category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the spread in gross revenue each text column explains, the company above all."""
+    return plan.category_effects(_prepared(spark, data_dir))
+
+
+def film_budget_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's budget, estimated from its other columns where it is missing."""
+    return plan.budget_estimates(_raw(spark, data_dir))

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.arithmetic import percentage
 from tablecraft.functions.util import as_column, quote
 
 
+def first_present(col: Column | str, order: Column | str) -> Column:
+    """The value of ``col`` on the row with the lowest ``order`` that has one, as an aggregate."""
+    value = as_column(col)
+    return F.min(F.when(value.isNotNull(), F.struct(as_column(order).alias("order"), value.alias("value"))))["value"]
+
+
 def group_max(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
     """Peak of ``col`` per group."""
     return df.groupBy(*[quote(k) for k in keys]).agg(F.max(as_column(col)).alias(alias or f"max_{col}"))

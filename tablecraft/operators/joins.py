@@ -37,6 +37,23 @@ def delete_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(quote(key)), key, "left_anti")
 
 
+def compare_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows that differ between two versions of a table in which ``key`` is unique.
+
+    Columns: ``key``; ``change``: 'added', 'removed' or 'changed'; ``changed_columns``: for changed rows, the
+    names of the columns that differ, in table order, joined by commas. Values are compared
+    exactly, and NULL equals NULL.
+    """
+    k, others = quote(key), [c for c in before.columns if c != key]
+    old = before.select(k, F.struct(*map(quote, others)).alias("_old"))
+    new = after.select(k, F.struct(*map(quote, others)).alias("_new"))
+    differs = [F.when(~F.col(f"_old.{quote(c)}").eqNullSafe(F.col(f"_new.{quote(c)}")), F.lit(c)) for c in others]
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    changed = F.when(F.col("change") == "changed", F.concat_ws(",", *differs))
+    compared = old.join(new, key, "full").withColumn("change", change).withColumn("changed_columns", changed)
+    return compared.filter((F.col("change") != "changed") | (F.col("changed_columns") != "")).select(k, "change", "changed_columns")
+
+
 def sibling_candidates(
     df: DataFrame,
     key: str,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,6 +201,72 @@ def rank_within_groups(
     return out.withColumn("_before", F.col("_offset") + F.col("_local")).drop("_w", "_part", "_offset", "_local")
 
 
+def fit_by_fold(df: DataFrame, features: Sequence[Column], y: Column, fold: Column, folds: int) -> list[list[float]] | None:
+    """For each fold, the least-squares weights of ``features`` for ``y`` over the rows of all other folds.
+
+    Rows with a NULL ``y`` take no part; features must not be NULL. Spark sums the products of
+    each pair of features by fold in one pass; the small systems are solved on the driver.
+    Returns None if no row has a ``y``.
+    """
+    columns = [*features, y]
+    size = len(columns)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    rows = df.select(fold.cast("int").alias("fold"), F.array(*[c.cast("double") for c in columns]).alias("x"))
+    rows = rows.filter(F.col("x")[size - 1].isNotNull())
+    products = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), (F.col("x")[i] * F.col("x")[j]).alias("v")) for i, j in pairs])
+    sums = rows.select("fold", F.explode(products).alias("p")).groupBy("fold", "p.i", "p.j").agg(F.sum("p.v").alias("v")).collect()
+    if not sums:
+        return None
+    moments = np.zeros((folds, size, size))
+    for r in sums:
+        moments[r["fold"], r["i"], r["j"]] = moments[r["fold"], r["j"], r["i"]] = r["v"]
+    others = moments.sum(axis=0) - moments
+    return [np.linalg.lstsq(m[:-1, :-1], m[:-1, -1], rcond=1e-12)[0].tolist() for m in others]
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """``keys`` and the exact median of the non-NULL ``value`` of each group; the mean of the middle two if even.
+
+    NULL keys form one group. Equal values are counted first and ranked over ranges
+    (``rank_within_groups``), so that a group may hold any share of the rows.
+    """
+    v = F.col(quote(value))
+    counts = df.filter(v.isNotNull()).groupBy(F.struct(*map(quote, keys)).alias("_group"), v.alias("_value"))
+    ranked = rank_within_groups(counts.agg(F.count(F.lit(1)).alias("_n")), "_group", "_value", weight="_n")
+    sizes = ranked.groupBy("_group").agg(F.sum("_n").alias("_size"))
+    holds = lambda place: ((F.col("_before") <= place) & (place < F.col("_before") + F.col("_n"))).cast("int")
+    middle = holds(F.expr("(_size - 1) div 2")) + holds(F.expr("_size div 2"))
+    halves = ranked.join(sizes, "_group").withColumn("_middle", middle).filter("_middle > 0")
+    medians = halves.groupBy("_group").agg((F.sum(F.col("_value") * F.col("_middle")) / 2).alias(name))
+    return medians.select(*[F.col(f"_group.{quote(k)}").alias(k) for k in keys], name)
+
+
+def explained_by_category(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
+    """How much of the spread of ``y`` the categories of each column explain.
+
+    Per column of ``cols``: ``categories`` (different values, a missing one included),
+    ``explained_share`` (1 - squared distances from the category means over those from the
+    overall mean) and ``adjusted_share``, which makes up for many categories. Both are NULL
+    when ``y`` is constant, the latter also when every row has its own category.
+
+    All columns are reduced together: a row gives one cell per column, and the cells are
+    combined by column and value on every executor before they are shuffled.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).cast("string").alias("value")) for c in cols])
+    cells = df.select(F.explode(cells).alias("c"), F.col(quote(y)).cast("double").alias("y")).select("c.*", "y")
+    each = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), (F.var_pop("y") * F.count("y")).alias("within"))
+    total = F.lit(df.agg(F.var_pop(F.col(quote(y)).cast("double")) * F.count(quote(y))).first()[0]).cast("double")
+    sums = each.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("n").alias("n"), F.sum("within").alias("within")
+    )
+    adjusted = F.try_divide(F.try_divide(F.col("within"), F.col("n") - F.col("categories")), total / (F.col("n") - 1))
+    return sums.select(
+        "column_name", "categories",
+        (1 - F.try_divide(F.col("within"), total)).alias("explained_share"),
+        F.when(total > 0, 1 - adjusted).alias("adjusted_share"),
+    ).orderBy(F.desc_nulls_last("adjusted_share"), "column_name")
+
+
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): distinct non-NULL values of each column, coded 0, 1, ...
     in code-point order with no gaps.

@@ -95,15 +95,16 @@ def delete_by_surplus_ids(df: DataFrame, surplus: DataFrame, row_id: str) -> Dat
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, col: str, name: str) -> DataFrame:
     """Cumulative sum of ``col`` per key group by ``order``; tied ``order`` values share a value.
 
-    NULL until the first non-NULL input, then carried over NULL rows. One window over the
-    rows as they are: the groups must fit a task, as locations with a row per day do.
+    NULL until the first non-NULL input, then carried over NULL rows. Rows are first summed by
+    group and ``order`` on every executor; only these sums go through a window by group, and
+    the totals are joined back to the rows.
     """
-    w = (
-        Window.partitionBy(*[quote(k) for k in keys])
-        .orderBy(F.col(quote(order)).asc())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumn(name, F.sum(quote(col)).over(w))
+    by = [*keys, order]
+    sums = df.groupBy(*map(quote, by)).agg(F.sum(quote(col)).alias("_sum"))
+    so_far = Window.partitionBy(*map(quote, keys)).orderBy(quote(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = sums.select(*[F.col(quote(c)).alias(f"_by{i}") for i, c in enumerate(by)], F.sum("_sum").over(so_far).alias(name))
+    same = [F.col(quote(c)).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+    return df.join(totals, same).drop(*[f"_by{i}" for i in range(len(by))])
 
 
 def previous_in_group(

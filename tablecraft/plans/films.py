@@ -9,7 +9,7 @@ order; ranking is range-partitioned so no column's dictionary sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.text import extract_year
@@ -22,6 +22,8 @@ from tablecraft.operators.stats import (
     corr_matrix,
     corr_pairs_sorted,
     encode_categories,
+    explained_by_category,
+    fit_by_fold,
     high_correlations,
     linear_fit,
     predict_linear,
@@ -87,6 +89,39 @@ def scatter_budget_gross(prepared: DataFrame, bins: int = 50) -> DataFrame:
     return scatter_bins(prepared, "budget", "gross", bins)
 
 
+def category_effects(prepared: DataFrame) -> DataFrame:
+    """How much of the spread in gross revenue each text column explains."""
+    return explained_by_category(prepared, text_columns(prepared), "gross")
+
+
+def _known(col: str) -> Column:
+    return F.when((F.col(col) > 0) & ~F.isnan(col), F.col(col))
+
+
+def budget_estimates(raw: DataFrame, folds: int = 5) -> DataFrame:
+    """Every film with an estimate of its budget: name, year, budget, estimated and completed budget.
+
+    The logarithm of the budget is fitted to the film's gross, votes, runtime, score and year,
+    with a level of its own for each missing value. Films are dealt into folds by all their
+    columns, so that exact repeats share one, and a film's estimate comes from the other folds.
+    Text columns are left out: none of them brings the estimates nearer to known
+    budgets. Without any known budget the estimates are missing.
+    """
+    missing = lambda c: F.when(c.isNull(), 1.0).otherwise(0.0)
+    values = [F.log(_known("gross")), F.log(_known("votes")), _known("runtime") / 100, _known("score") / 10]
+    features = [F.lit(1.0), (F.col("year") - 2000) / 20, *[F.coalesce(v, F.lit(0.0)) for v in values], *map(missing, values)]
+    fold = F.pmod(F.xxhash64(*raw.columns), F.lit(folds))
+    models = fit_by_fold(raw, [F.coalesce(f, F.lit(0.0)) for f in features], F.log(_known("budget")), fold, folds)
+    if models is None:
+        estimate = F.lit(None).cast("double")
+    else:
+        weights = F.get(F.array(*[F.array(*map(F.lit, m)) for m in models]), fold.cast("int"))
+        terms = [F.coalesce(f, F.lit(0.0)) * F.get(weights, F.lit(i)) for i, f in enumerate(features)]
+        estimate = F.exp(F.least(F.greatest(sum(terms[1:], terms[0]), F.lit(0.0)), F.lit(30.0)))  # 1 to 10**13 dollars
+    found = raw.select("name", "year", "budget", estimate.alias("estimated_budget"))
+    return found.withColumn("completed_budget", F.coalesce(_known("budget"), F.col("estimated_budget")))
+
+
 def numeric_correlations(prepared: DataFrame) -> DataFrame:
     """Pearson matrix of the prepared numeric columns (year_correct is text, so left out)."""
     return corr_matrix(prepared, numeric_columns(prepared))

@@ -118,3 +118,14 @@ SELECT COUNT(*) AS films, COUNT(*) FILTER (WHERE year_correct IS NULL) AS missin
   COUNT(*) FILTER (WHERE year_correct IS NOT NULL AND (year IS NULL OR year_correct <> CAST(year AS VARCHAR)))
     AS mismatched
 FROM {_PREPARED}"""
+
+FILM_CATEGORY_EFFECTS = f"""
+WITH films AS (SELECT *, AVG(gross) OVER () AS mean FROM {_PREPARED}),
+cells AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS value, gross, mean FROM films" for c in TEXT_COLUMNS)}),
+means AS (SELECT *, AVG(gross) OVER (PARTITION BY column_name, value) AS own FROM cells),
+sums AS (SELECT column_name, COUNT(DISTINCT value) + CAST(bool_or(value IS NULL) AS BIGINT) AS categories, COUNT(*) AS n,
+    SUM((gross - own) * (gross - own)) AS within, NULLIF(SUM((gross - mean) * (gross - mean)), 0) AS total
+  FROM means GROUP BY column_name)
+SELECT column_name, categories, 1 - within / total AS explained_share,
+  1 - within / NULLIF(n - categories, 0) / (total / NULLIF(n - 1, 0)) AS adjusted_share
+FROM sums ORDER BY adjusted_share DESC NULLS LAST"""

@@ -13,12 +13,15 @@ aggregate, so no key group is ever sorted or collected in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import parse_long_date
 from tablecraft.functions.logic import VACANCY_FLAG_CODES, recode
 from tablecraft.functions.util import CASE_ACCENT_INSENSITIVE, collated
+from tablecraft.operators.aggregates import first_present
 from tablecraft.operators.cleaning import split_address, split_address_state
 from tablecraft.operators.joins import fill_from_siblings, sibling_candidates
 from tablecraft.operators.schema import drop_columns
@@ -121,7 +124,7 @@ def sale_duplicates_delete_by_id(raw: DataFrame) -> DataFrame:
     return delete_by_surplus_ids(raw, surplus, "UniqueID")
 
 
-def clean_property_sales(raw: DataFrame) -> DataFrame:
+def clean_property_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The full cleaning, 19 columns in and 21 out.
 
     Steps: DateSale from SaleDate; fill PropertyAddress from sibling sales; split the
@@ -130,14 +133,15 @@ def clean_property_sales(raw: DataFrame) -> DataFrame:
     PropertyAddress, OwnerAddress and TaxDistrict. The fill comes before duplicate
     removal because filling creates duplicates. Splitting and recoding are per-row
     projections that touch no key, so they run after the duplicate removal, which
-    gives the same rows while shuffling narrower ones.
+    gives the same rows while shuffling narrower ones. Dropped columns named in ``keep`` stay.
     """
-    dated = raw.withColumn("DateSale", parse_long_date(F.col("SaleDate"))).drop("SaleDate", "TaxDistrict")
+    dated = raw.withColumn("DateSale", parse_long_date(F.col("SaleDate")))
+    dated = dated.drop(*[c for c in ("SaleDate", "TaxDistrict") if c not in keep])
     filled = property_address_fill(dated)
     unique = remove_duplicates(filled, CLEAN_SALE_KEYS, "UniqueID")
     split = split_address_state(split_address(unique, "PropertyAddress", "Property"), "OwnerAddress", "Owner")
     recoded = split.withColumn("SoldAsVacant", recode("SoldAsVacant", VACANCY_FLAG_CODES))
-    return drop_columns(recoded, [c for c in DROPPED_COLUMNS if c in recoded.columns])
+    return drop_columns(recoded, [c for c in DROPPED_COLUMNS if c in recoded.columns and c not in keep])
 
 
 def cleaned_sales_by_city(clean: DataFrame) -> DataFrame:
@@ -227,6 +231,24 @@ def parcel_sale_history(clean: DataFrame) -> DataFrame:
     ).orderBy("ParcelID", "DateSale", "UniqueID")
 
 
+def address_donors(sales: DataFrame) -> DataFrame:
+    """One row per parcel that lacks an address on some sale, and the address that fills it.
+
+    Columns: ``ParcelID`` (as on the lowest UniqueID), ``lacking`` and ``having`` an address, ``addresses``
+    (how many different ones; above 1 the fill is a guess) and ``fill_address``. Parcels and
+    addresses are compared ignoring case and accents.
+    """
+    address = F.col("PropertyAddress")
+    found = sales.groupBy(collated("ParcelID").alias("_parcel")).agg(
+        F.min(F.struct("UniqueID", "ParcelID"))["ParcelID"].alias("ParcelID"),
+        F.count_if(address.isNull()).alias("lacking"),
+        F.count(address).alias("having"),
+        F.count_distinct(collated("PropertyAddress")).alias("addresses"),
+        first_present(address, "UniqueID").alias("fill_address"),
+    )
+    return found.filter("lacking > 0").drop("_parcel")
+
+
 def address_options(sales: DataFrame) -> DataFrame:
     """One row per parcel that lacks an address on some sale, with what its other sales offer.
 

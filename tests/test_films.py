@@ -28,6 +28,7 @@ CASES = [
     ("film_revenue_drivers", sql.FILM_REVENUE_DRIVERS),
     ("film_encoded_heatmap_cells", sql.FILM_ENCODED_HEATMAP_CELLS),
     ("film_year_mismatch", sql.FILM_YEAR_MISMATCH),
+    ("film_category_effects", sql.FILM_CATEGORY_EFFECTS),
 ]
 
 
