@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.profiling import null_profile
 from tablecraft.plans import epidemic as plan
+from tablecraft.plans import epidemic_panel as panel
 from tablecraft.sources.tables import publish_table, read_table, store_steps
 
 # The location the single-location analyses report on, and the search-style pattern.
@@ -200,3 +201,19 @@ def location_reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and year, its report days, non-zero case days and whether it reports weekly."""
     return plan.reporting_cadence(_dated(spark, data_dir))
+
+
+def country_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country and day, revisions settled, stored as table ``country_day_panel``."""
+    days = panel.country_day_panel(_deaths(spark, data_dir), _vacc(spark, data_dir))
+    return publish_table(spark, days, "country_day_panel").orderBy("location", "date")
+
+
+def fatality_since_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's share of cases that died, before and since its vaccination campaign began."""
+    return panel.fatality_since_vaccination(panel.country_day_panel(_deaths(spark, data_dir), _vacc(spark, data_dir)))
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each wave of a country's epidemic began, peaked and ended, and how deadly it was."""
+    return panel.epidemic_waves(panel.country_day_panel(_deaths(spark, data_dir), _vacc(spark, data_dir)))

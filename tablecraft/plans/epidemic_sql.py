@@ -204,3 +204,54 @@ per AS (SELECT location, CAST(year(date) AS INTEGER) AS report_year, COUNT(*) AS
 SELECT location, report_year, reported_days, nonzero_days, CAST(nonzero_weekdays AS BIGINT) AS nonzero_weekdays,
   nonzero_weekdays = 1 AND nonzero_days >= 2 AS weekly
 FROM per ORDER BY location, report_year"""
+
+_PANEL = f"""
+stored_deaths AS (SELECT *, row_number() OVER () AS stored FROM outbreak_deaths),
+d AS (SELECT continent, location, {_SHORT_DATE} AS day, population, new_cases, new_deaths, stored FROM stored_deaths),
+last_deaths AS (SELECT * FROM d WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location, day ORDER BY stored DESC) = 1),
+stored_doses AS (SELECT *, row_number() OVER () AS stored FROM outbreak_vaccinations),
+last_doses AS (SELECT location, date AS day, new_vaccinations, total_vaccinations FROM stored_doses WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location, date ORDER BY stored DESC) = 1),
+panel AS (SELECT d.continent, d.location, d.day AS date, d.population, d.new_cases, d.new_deaths, v.new_vaccinations,
+    (SELECT arg_max(t.total_vaccinations, t.day) FROM last_doses t
+     WHERE t.location = d.location AND t.day <= d.day AND t.total_vaccinations IS NOT NULL) AS total_vaccinations
+  FROM last_deaths d LEFT JOIN last_doses v ON v.location = d.location AND v.day = d.day
+  WHERE d.continent IS NOT NULL)"""
+
+COUNTRY_DAY_PANEL = f"""
+WITH {_PANEL}
+SELECT *, (total_vaccinations / NULLIF(population, 0)) * 100 AS doses_per_hundred FROM panel ORDER BY location, date"""
+
+
+def _sums(part: str, days: str) -> str:
+    cases, deaths = (f"CAST(SUM(new_{c}) FILTER (WHERE {days}) AS BIGINT)" for c in ("cases", "deaths"))
+    return (
+        f"{cases} AS cases_{part}, {deaths} AS deaths_{part}, "
+        f"({deaths} / NULLIF({cases}, 0)) * 100 AS death_percentage_{part}"
+    )
+
+
+FATALITY_SINCE_VACCINATION = f"""
+WITH {_PANEL},
+begun AS (SELECT *, MIN(date) FILTER (WHERE total_vaccinations > 0) OVER (PARTITION BY location) AS campaign_start FROM panel)
+SELECT location, campaign_start, {_sums('before', 'campaign_start IS NULL OR date < campaign_start')},
+  {_sums('since', 'date >= campaign_start')}
+FROM begun GROUP BY location, campaign_start ORDER BY location"""
+
+EPIDEMIC_WAVES = f"""
+WITH {_PANEL},
+days AS (SELECT location, date, COALESCE(new_cases, 0) AS cases, COALESCE(new_deaths, 0) AS deaths FROM panel),
+weeks AS (SELECT *, SUM(cases) OVER (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING
+    AND CURRENT ROW) AS weekly FROM days),
+high AS (SELECT location, date, weekly FROM weeks
+  QUALIFY weekly > 0 AND weekly * 10 >= MAX(weekly) OVER (PARTITION BY location)),
+starts AS (SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY location ORDER BY date) <= 14 THEN 0 ELSE 1 END AS new FROM high),
+numbered AS (SELECT *, CAST(SUM(new) OVER (PARTITION BY location ORDER BY date) AS INTEGER) AS wave FROM starts),
+waves AS (SELECT location, wave, MIN(date) AS first_day, MAX(date) AS last_day,
+    arg_min(date, [-weekly, epoch(date)]) AS peak_day, CAST(MAX(weekly) AS BIGINT) AS peak_weekly_cases
+  FROM numbered GROUP BY location, wave)
+SELECT w.location, wave, first_day, last_day, peak_day, peak_weekly_cases, CAST(SUM(cases) AS BIGINT) AS cases,
+  CAST(SUM(deaths) AS BIGINT) AS deaths, (SUM(deaths) / NULLIF(SUM(cases), 0)) * 100 AS death_percentage
+FROM waves w JOIN days d ON d.location = w.location AND d.date BETWEEN first_day AND last_day
+GROUP BY ALL ORDER BY w.location, wave"""

@@ -34,6 +34,9 @@ CASES = [
     ("deaths_repeated_days", sql.DEATHS_REPEATED_DAYS),
     ("location_reporting_spans", sql.LOCATION_REPORTING_SPANS),
     ("reporting_cadence", sql.REPORTING_CADENCE),
+    ("country_day_panel", sql.COUNTRY_DAY_PANEL),
+    ("fatality_since_vaccination", sql.FATALITY_SINCE_VACCINATION),
+    ("epidemic_waves", sql.EPIDEMIC_WAVES),
 ]
 
 
