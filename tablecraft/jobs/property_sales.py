@@ -8,13 +8,17 @@ loads append to) and ``parcel_sales_merged`` (raw sales with export corrections)
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.joins import compare_versions
 from tablecraft.operators.profiling import cardinality_approx, null_profile, schema_profile
 from tablecraft.operators.stats import corr_pairs_sorted
 from tablecraft.plans import property_sales as plan
-from tablecraft.sources.csv_text import SALE_SCHEMA, infer_csv_schema, parse_export_lines
-from tablecraft.sources.tables import publish_table, read_table
+from tablecraft.plans.export_loading import append_to_tables, load_new_files
+from tablecraft.sources.csv_text import SALE_SCHEMA, infer_csv_schema, parse_export_lines, untyped_rows
+from tablecraft.sources.tables import publish_table, read_table, workspace
 
 CLEAN_TABLE = "parcel_sales_clean"
 EXPORT_ROWS_TABLE = "sale_export_rows"
@@ -56,6 +60,11 @@ def property_address_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.address_options(_raw(spark, data_dir))
 
 
+def property_address_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel with a sale lacking its address: what its other sales offer, and the address that fills it."""
+    return plan.address_donors(_raw(spark, data_dir))
+
+
 def property_address_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing property addresses filled from the parcel's lowest-id sale with one."""
     return plan.property_address_fill(_raw(spark, data_dir))
@@ -152,7 +161,7 @@ def property_sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types inferred from the export values, as an untyped load would see them."""
-    return infer_csv_schema(_lines(spark, data_dir))
+    return infer_csv_schema(_lines(spark, data_dir), len(SALE_SCHEMA))
 
 
 def property_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +183,36 @@ def sale_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.sale_price_by_year(plan.clean_property_sales(_raw(spark, data_dir)))
 
 
-
 def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned sale beside the previous sale of its parcel, with the price change."""
     return plan.parcel_sale_history(plan.clean_property_sales(_raw(spark, data_dir)))
+
+
+def export_csv_untyped_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export rows as an untyped read gives them, with all usual markers of missing values as NULL."""
+    return untyped_rows(_lines(spark, data_dir))
+
+
+def _load_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sale table after the export files that weren't loaded yet have been added to it."""
+    root = f"{workspace(spark)}/incremental-load/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    load_new_files(_lines(spark, data_dir), root)
+    return append_to_tables(spark, _raw(spark, data_dir).select(*SALE_SCHEMA.fieldNames()), root, RAW_TABLE, QUARANTINE_TABLE)
+
+
+def property_sales_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the export files have added to the raw sale table, each file loaded exactly once."""
+    return _load_arrived(spark, data_dir).filter("batch > 0").select("file_name", "line_no", *SALE_SCHEMA.fieldNames())
+
+
+def property_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cleaned sales the export files add, change or remove, stored as table ``property_sales_changes``.
+
+    The exports are loaded into the raw sale table and merged with the recorded sales, and the
+    cleaned sales before and after are compared.
+    """
+    raw = _load_arrived(spark, data_dir)
+    recorded = raw.filter("batch = 0").select(*SALE_SCHEMA.fieldNames())
+    merged = publish_table(spark, plan.upsert_sales(recorded, raw.filter("batch > 0")), MERGED_TABLE)
+    before, after = plan.clean_property_sales(recorded), plan.clean_property_sales(merged)
+    return publish_table(spark, compare_versions(before, after, "UniqueID"), "property_sales_changes")

@@ -184,7 +184,7 @@ header AS (SELECT {_FIELDS} AS fields FROM (
 names AS (SELECT CAST(generate_subscripts(fields, 1) AS INTEGER) AS position, unnest(fields).value AS column_name
   FROM header),
 cells AS (SELECT CAST(generate_subscripts(fields, 1) AS INTEGER) AS position, unnest(fields) AS f
-  FROM checked WHERE field_count = (SELECT max(position) FROM names)),
+  FROM checked WHERE field_count = 19),
 stats AS (SELECT position, COUNT(*) FILTER (WHERE f.value IS NOT NULL) AS n,
     bool_and(f.value IS NULL OR (NOT f.quoted AND regexp_full_match(f.value, '[+-]?[0-9]+')
                                  AND TRY_CAST(f.value AS BIGINT) IS NOT NULL)) AS is_int,
@@ -249,3 +249,39 @@ SELECT ParcelID, UniqueID, DateSale, price, previous_sale_date, previous_price,
   CAST(datediff('day', previous_sale_date, DateSale) AS INTEGER) AS days_since_previous,
   price - previous_price AS price_change
 FROM h ORDER BY ParcelID, DateSale, UniqueID"""
+
+PROPERTY_ADDRESS_DONORS = f"""
+SELECT arg_min(ParcelID, UniqueID) AS ParcelID, COUNT(*) FILTER (PropertyAddress IS NULL) AS lacking,
+  COUNT(PropertyAddress) AS having, COUNT(DISTINCT {_ci('PropertyAddress')}) AS addresses,
+  arg_min(PropertyAddress, UniqueID) FILTER (WHERE PropertyAddress IS NOT NULL) AS fill_address
+FROM parcel_sales GROUP BY {_ci('ParcelID')} HAVING COUNT(*) > COUNT(PropertyAddress)"""
+
+# What stands for a missing value in an untyped read, beside an empty field.
+_MARKERS = (
+    "'\\N', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', "
+    "'NULL', 'NaN', 'None', 'n/a', 'nan', 'null', ''"
+)
+
+
+def _untyped_columns() -> str:
+    kinds = {p: "DOUBLE" for p in _NUMERIC_POSITIONS} | {1: "BIGINT"}
+    names = RAW_COLUMNS.split(", ")
+    return ", ".join(f"CAST(v[{i}] AS {kinds[i]}) AS {n}" if i in kinds else f"v[{i}] AS {n}" for i, n in enumerate(names, 1))
+
+
+EXPORT_CSV_UNTYPED_LOAD = f"""
+WITH {_DATA_LINES},
+present AS (SELECT file_name, line_no, list_transform(fields, lambda f: CASE WHEN f.value NOT IN ({_MARKERS}) THEN f.value END) AS v
+  FROM data WHERE len(fields) = 19)
+SELECT file_name, line_no, {_untyped_columns()} FROM present
+WHERE (v[1] IS NULL OR regexp_full_match(v[1], '[+-]?[0-9]+'))
+  AND {' AND '.join(f'(v[{p}] IS NULL OR regexp_full_match(v[{p}], {_DEC}))' for p in _NUMERIC_POSITIONS[1:])}"""
+
+PROPERTY_SALES_CHANGES = f"""
+WITH b AS ({PROPERTY_SALES_CLEANING}), a AS ({PROPERTY_SALES_REFRESH}),
+compared AS (SELECT COALESCE(b.UniqueID, a.UniqueID) AS UniqueID,
+    CASE WHEN b.UniqueID IS NULL THEN 'added' WHEN a.UniqueID IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    concat_ws(',', {', '.join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c, _ in CLEAN_SALE_COLUMNS[1:])}) AS names
+  FROM b FULL JOIN a ON a.UniqueID = b.UniqueID)
+SELECT UniqueID, change, CASE WHEN change = 'changed' THEN names END AS changed_columns
+FROM compared WHERE change <> 'changed' OR names <> ''"""

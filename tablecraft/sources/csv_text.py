@@ -12,10 +12,14 @@ quoted empty field is ''. Text is kept exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType, LongType, StringType, StructField, StructType
 
+from tablecraft.functions.util import quote
+
 # One field per match, each led by a comma (the line is given a leading comma first).
 # Possessive quantifiers keep long quoted fields from exhausting the stack. A quoted part that
 # something follows before the next comma isn't a quoted field and stays as written.
@@ -26,6 +30,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The NULL marker of the exports.
 NULL_MARKER = "\\N"
 
+# What stands for a missing value in a file that is read without declared types.
+MISSING_MARKERS = [
+    "", "\\N", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
 # The declared 19-column sale layout, bound to the fields by position.
 SALE_SCHEMA = StructType(
     [
@@ -62,22 +72,39 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType, null_valu
     )
 
 
-def load_csv_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
+def load_csv_inferred(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Read CSV files with names from the header and inferred types; dates stay text.
 
-    Empty fields and the marker ``missing`` are NULL, so a column of numbers with gaps stays numeric.
+    Fields that are empty or one of the markers in ``missing`` are NULL, so a column of numbers
+    with gaps stays numeric. The reader knows a single marker only, so columns that it takes
+    for text are looked at once more without the others.
 
     When the reader infers a date or timestamp column, the files are read with the
     inferred schema except that column as text, so it keeps its original spelling.
     """
-    inferred = spark.read.option("preferDate", "false").csv(path, header=True, inferSchema=True, escape='"', nullValue=missing)
+    read = spark.read.option("preferDate", "false").option("escape", '"').option("header", True)
+    found = read.csv(path, inferSchema=True)
     temporal = {"date", "timestamp", "timestamp_ntz"}
-    if not any(f.dataType.typeName() in temporal for f in inferred.schema.fields):
-        return inferred
-    schema = StructType(
-        [StructField(f.name, StringType() if f.dataType.typeName() in temporal else f.dataType) for f in inferred.schema]
-    )
-    return spark.read.csv(path, schema=schema, header=True, escape='"', nullValue=missing)
+    if any(f.dataType.typeName() in temporal for f in found.schema.fields):
+        kept = [StructField(f.name, StringType() if f.dataType.typeName() in temporal else f.dataType) for f in found.schema]
+        found = read.csv(path, schema=StructType(kept))
+    present = {}
+    for f in found.schema.fields:
+        c = F.col(quote(f.name))
+        if isinstance(f.dataType, StringType):
+            present[f.name] = F.when(~c.isin(*missing), c)
+        elif f.dataType.typeName() in ("double", "float"):
+            present[f.name] = F.when(~F.isnan(c), c)
+    text = [f.name for f in found.schema.fields if isinstance(f.dataType, StringType)]
+    if text:
+        fits = lambda c: c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
+        whole = [F.bool_and(F.when(present[n].isNotNull(), fits(present[n]))) for n in text]
+        decimal = [F.bool_and(present[n].rlike(DECIMAL_PATTERN)) for n in text]
+        checks = found.agg(F.array(*whole).alias("whole"), F.array(*decimal).alias("decimal")).first()
+        for name, is_whole, is_decimal in zip(text, checks["whole"], checks["decimal"]):  # NULL if there is no value
+            if is_whole or is_decimal:
+                present[name] = present[name].try_cast("bigint" if is_whole else "double")
+    return found.select(*[present.get(c, F.col(quote(c))).alias(c) for c in found.columns])
 
 
 def split_csv_fields(line: Column) -> Column:
@@ -153,6 +180,27 @@ def parse_export_lines(lines: DataFrame, schema: StructType = SALE_SCHEMA) -> tu
     return typed_rows(checked, schema), rejected_lines(checked)
 
 
+def untyped_rows(lines: DataFrame, schema: StructType = SALE_SCHEMA, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Rows of export lines as a read without declared types gives them.
+
+    A field that is one of the markers in ``missing``, quoted or not, is NULL. The numbers of
+    ``schema`` are BIGINT or DOUBLE and all other columns text as written. Lines with another
+    number of fields, or with other text in a numeric column, are left out.
+    """
+    data = export_data_lines(lines).filter(F.col("field_count") == len(schema.fields))
+    good, columns = F.lit(True), []
+    for i, f in enumerate(schema.fields):
+        value = F.get("fields", F.lit(i))["value"]
+        value = F.when(~value.isin(*missing), value)
+        if _is_numeric_type(f.dataType):
+            whole = isinstance(f.dataType, LongType)
+            number = F.when(value.rlike(INTEGER_PATTERN if whole else DECIMAL_PATTERN), value.try_cast("bigint" if whole else "double"))
+            good = good & (value.isNull() | number.isNotNull())
+            value = number
+        columns.append(value.alias(f.name))
+    return data.filter(good).select("file_name", "line_no", *columns)
+
+
 def infer_csv_schema(lines: DataFrame, expected_fields: int | None = None) -> DataFrame:
     """(position, column_name, data_type) inferred from the values of export lines.
 

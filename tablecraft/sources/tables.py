@@ -217,11 +217,42 @@ def write_once(df: DataFrame, path: str, source: str = "parquet", partition_by:
     return done
 
 
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folders of the complete batches ``<root>/batch=N`` that ``write_once`` wrote, by number."""
+    numbers = sorted(int(b.split("=", 1)[1]) for b in _children(spark, root) if b.startswith("batch="))
+    found = {n: committed_write(spark, f"{root}/batch={n}") for n in numbers}
+    return {n: path for n, path in found.items() if path}
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All rows of the complete batches ``<root>/batch=N`` that ``write_once`` wrote; None if there are none."""
-    found = [committed_write(spark, f"{root}/{b}") for b in _children(spark, root) if b.startswith("batch=")]
-    found = [path for path in found if path]
-    return spark.read.parquet(*found) if found else None
+    """All rows of the complete batches ``<root>/batch=N``; None if there are none."""
+    found = committed_batches(spark, root)
+    return spark.read.parquet(*found.values()) if found else None
+
+
+def publish_batches(spark: SparkSession, name: str, batches: dict[int, str]) -> DataFrame:
+    """Make table ``name`` hold the rows of ``batches`` (number: folder), each a partition ``batch``.
+
+    A table that holds the first of these batches already only gets the new ones, each in one
+    step, so that readers see a batch whole or not at all. No data is copied.
+    """
+    refuse_foreign_table(spark, name)
+    first, folder = next(iter(batches.items()))
+    holds = "tablecraft.first_batch"
+    known = table_exists(spark, name) and spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").filter(
+        (F.col("key") == holds) & (F.col("value") == folder)
+    )
+    if not known or known.isEmpty():
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+        columns = [f"{quote(f.name)} {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema.fields]
+        spark.sql(
+            f"CREATE TABLE {_quoted(name)} ({', '.join(columns)}, batch INT) USING parquet PARTITIONED BY (batch) "
+            f"LOCATION '{_new_version(spark, name)}' TBLPROPERTIES ('{OWN_TABLE}' = 'true', '{holds}' = '{folder}')"
+        )
+    for number, path in batches.items():
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS PARTITION (batch = {number}) LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -7,14 +7,14 @@ import re
 
 import pytest
 
-from tablecraft.jobs import epidemic, films, property_sales
+from tablecraft.jobs import analysis_database, epidemic, films, property_market, property_sales
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 JOBS = [
     (module.__name__.rsplit(".", 1)[-1], name, fn)
-    for module in (epidemic, films, property_sales)
+    for module in (epidemic, films, property_sales, property_market, analysis_database)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
-    if fn.__module__ == module.__name__ and not name.startswith("_")
+    if fn.__module__ == module.__name__ and not name.startswith("_") and "data_dir" in inspect.signature(fn).parameters
 ]
 
 

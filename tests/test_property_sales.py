@@ -31,6 +31,10 @@ CASES = [
     ("property_sales_refresh", sql.PROPERTY_SALES_REFRESH),
     ("sale_price_by_year", sql.SALE_PRICE_BY_YEAR),
     ("parcel_sale_history", sql.PARCEL_SALE_HISTORY),
+    ("property_address_donors", sql.PROPERTY_ADDRESS_DONORS),
+    ("export_csv_untyped_load", sql.EXPORT_CSV_UNTYPED_LOAD),
+    ("property_sales_incremental_load", sql.PROPERTY_SALES_CSV_LOAD),
+    ("property_sales_changes", sql.PROPERTY_SALES_CHANGES),
 ]
 
 
