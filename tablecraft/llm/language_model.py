@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm import files
@@ -15,9 +16,8 @@ from tablecraft.sources.tables import materialize
 
 END = np.uint64(0x5E0D)  # stands for the token that ends every text
 KEPT_WORDS = 500_000  # words whose hash a worker remembers
-PIECE_TOKENS = 2_000_000  # tokens that are counted at a time
-SCORED_TOKENS = 4_000_000  # tokens for which each part of the filter is read once
-PART_TOKENS = 4_000_000  # training tokens for each part of the filter
+PIECE_TOKENS = 3_000_000  # tokens whose n-grams are asked for at a time
+PART_TOKENS = 3_000_000  # tokens for each part of the n-grams
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -93,6 +93,10 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the counts that an n-gram's level stands for; 0 if it isn't listed."""
+        return self.MIDDLE[self.rate(grams)]
+
+    def rate(self, grams: np.ndarray) -> np.ndarray:
+        """Each n-gram's level, found by asking for one after the other."""
         levels = np.zeros(len(grams), dtype=np.int64)
         open_, level = np.arange(len(grams)), 1
         while len(open_):
@@ -103,87 +107,124 @@ class CountFilter:
             open_ = open_[members]
             levels[open_] = level
             level += 1
-        return self.MIDDLE[levels]
+        return levels
+
 
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each n-gram belongs to; it rises with the n-gram's hash."""
+    return ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
-def _count(df: DataFrame, text: str, pairs: bool) -> DataFrame:
-    """How often each token or pair (``gram``) occurs (``n``) in pieces of the texts, a row for each piece."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(pieces: list[np.ndarray]) -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(pieces), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+def _write_pieces(texts: DataFrame) -> DataFrame:
+    """Split all texts (key, text, train) into tokens, once, and write them in pieces of some million tokens.
 
-        pieces, held = [], 0
+    Returns a row for each piece: its file ``path``, its number of ``tokens`` and those ``trained`` on.
+    """
+    folder = files.new_folder(texts.sparkSession, "tokens")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def written(rows: list[pa.RecordBatch], tokens: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+            found, index = np.unique(np.concatenate(tokens), return_inverse=True)
+            ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+            coded = pa.DictionaryArray.from_arrays(pa.array(index.astype(np.int32)), pa.array(found))
+            table = pa.Table.from_batches(rows).combine_chunks()
+            columns = [*(c.combine_chunks() for c in table.columns), pa.ListArray.from_arrays(pa.array(ends), coded)]
+            piece = pa.RecordBatch.from_arrays(columns, ["key", "train", "tokens"])
+            out, path = files.create(folder, ".tokens")
+            with out, pa.ipc.new_stream(out, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(piece)
+            trained = np.diff(ends)[piece.column(1).to_numpy(zero_copy_only=False)].sum()
+            return pa.RecordBatch.from_pydict({"path": [path], "tokens": [len(index)], "trained": [int(trained)]})
+
+        rows, tokens, sizes, held = [], [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                tokens, _ = _tokens(batch.column(0).slice(at, 500).to_pylist())
-                pieces.append(_pairs(tokens) if pairs else tokens)
-                held += len(tokens)
+                part = batch.slice(at, 500)
+                found, size = _tokens(part.column(2).to_pylist())
+                rows.append(part.select([0, 1]))
+                tokens.append(found)
+                sizes.append(size)
+                held += len(found)
                 if held >= PIECE_TOKENS:
-                    yield counted(pieces)
-                    pieces, held = [], 0
-        if held:
-            yield counted(pieces)
+                    yield written(rows, tokens, sizes)
+                    rows, tokens, sizes, held = [], [], [], 0
+        if rows:
+            yield written(rows, tokens, sizes)
 
-    return df.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "gram long, n long")
+    return materialize(texts.select("key", "train", "text").mapInArrow(write, "path string, tokens long, trained long"), "token-pieces")
 
 
-def _part(grams: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the filter that each n-gram belongs to; it rises with the n-gram's hash."""
-    return ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+def _read_piece(path: str) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    """A piece: its rows (key, train), their numbers of tokens, its different tokens in order, and where each token is among them."""
+    with files.open_for_reading(path) as source, pa.ipc.open_stream(source) as stream:
+        piece = stream.read_next_batch()
+    tokens = piece.column(2)
+    sizes = np.diff(tokens.offsets.to_numpy())
+    return piece.select([0, 1]), sizes, tokens.values.dictionary.to_numpy(), tokens.values.indices.to_numpy()
+
 
+def _ask(pieces: DataFrame, parts: int) -> DataFrame:
+    """For each piece and part, the n-grams that the piece asks for and how often its training texts hold them.
 
-def _write_filter(grams: DataFrame, parts: int) -> list[str | None]:
-    """Write a ``CountFilter`` for each part of the n-grams, and return the parts' files.
+    Columns: ``part``, ``piece``, ``tokens`` and ``pairs`` (hashes, ascending) with their counts.
+    """
 
-    ``grams`` may count an n-gram in several rows. Each part is built by one task.
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, path in ((n, p) for b in batches for n, p in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
+            rows, sizes, tokens, index = _read_piece(path)
+            train = np.repeat(rows.column(1).to_numpy(zero_copy_only=False), sizes)
+            pairs, where = np.unique(_pairs(tokens[index]), return_inverse=True)
+            found = [(tokens, np.bincount(index[train], minlength=len(tokens))), (pairs, np.bincount(where[train], minlength=len(pairs)))]
+            bounds = [np.searchsorted(_part(grams, parts), np.arange(parts + 1)) for grams, _ in found]
+            for part in range(parts):
+                blobs = [c[b[part] : b[part + 1]].tobytes() for (g, n), b in zip(found, bounds) for c in (g, n.astype(np.uint32))]
+                if blobs[0] or blobs[2]:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int32()), pa.array([number], pa.int32()), *(pa.array([b], pa.binary()) for b in blobs)],
+                        ["part", "piece", "tokens", "n_tokens", "pairs", "n_pairs"],
+                    )
+
+    schema = "part int, piece int, tokens binary, n_tokens binary, pairs binary, n_pairs binary"
+    return pieces.select("piece", "path").mapInArrow(ask, schema)
+
+
+def _answer(asked: DataFrame, parts: int) -> DataFrame:
+    """The counts in all training texts of what each piece asks for: (part, piece, counts, levels, known, once).
+
+    A task handles one part of the n-grams. Tokens are counted exactly (``counts``). The pairs go
+    into a ``CountFilter``, and ``levels`` are what it says. The part's number of different
+    training tokens (``known``), and of those seen ``once``, stand in one of its rows.
     """
-    folder = files.new_folder(grams.sparkSession, "ngrams")
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
-        if not found:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for b in batches for r in b.to_pylist()]
+        if not rows:
             return
-        grams, n = (np.concatenate(c) for c in zip(*found))
-        grams, back = np.unique(grams, return_inverse=True)
-        n, owner = np.bincount(back, n), _part(grams, parts)
-        for part in np.unique(owner).tolist():
-            out, path = files.create(folder, ".bloom")
-            with out:
-                out.write(CountFilter.build(grams[owner == part], n[owner == part]).bits.tobytes())
-            yield pa.RecordBatch.from_pydict({"part": [part], "path": [path]})
-
-    part = F.shiftright(F.shiftrightunsigned("gram", 32) * F.lit(parts).cast("long"), 32).cast("int")
-    written = grams.repartitionById(parts, part).mapInArrow(build, "part long, path string").collect()  # a row for each part
-    paths = {r["part"]: r["path"] for r in written}
-    return [paths.get(i) for i in range(parts)]
-
-
-def _ask_filter(paths: list[str | None], asked: list[np.ndarray]) -> list[np.ndarray]:
-    """The counts of the n-grams in each sorted array; one part of the filter is held at a time."""
-    counts = [np.zeros(len(grams)) for grams in asked]
-    bounds = [np.searchsorted(_part(grams, len(paths)), np.arange(len(paths) + 1)) for grams in asked]
-    for i, path in enumerate(paths):
-        if path and any(b[i] < b[i + 1] for b in bounds):
-            with files.open_for_reading(path) as source:
-                part = CountFilter(np.frombuffer(source.read(), dtype=np.uint8))
-            for grams, n, b in zip(asked, counts, bounds):
-                n[b[i] : b[i + 1]] = part.counts(grams[b[i] : b[i + 1]])
-    return counts
-
-
-def _among(tokens: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each token is in the sorted ``kept``, and where."""
-    if not len(kept):
-        return np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.int64)
-    place = np.minimum(np.searchsorted(kept, tokens), len(kept) - 1)
-    return kept[place] == tokens, place
+
+        def totals(grams: str, n: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+            each = [np.frombuffer(r[grams], np.uint64) for r in rows]
+            found, where = np.unique(np.concatenate(each), return_inverse=True)
+            counts = np.concatenate([np.frombuffer(r[n], np.uint32) for r in rows])
+            return found, np.bincount(where, counts, len(found)).astype(np.int64), np.split(where, np.cumsum([len(e) for e in each])[:-1])
+
+        _, n, tokens_of = totals("tokens", "n_tokens")
+        pairs, n_pairs, pairs_of = totals("pairs", "n_pairs")
+        levels = CountFilter.build(pairs[n_pairs > 0], n_pairs[n_pairs > 0]).rate(pairs).astype(np.uint8)
+        facts = [int((n > 0).sum()), int((n == 1).sum())]
+        for row, tokens, asked_pairs in zip(rows, tokens_of, pairs_of):
+            values = [row["part"], row["piece"], n[tokens].tobytes(), levels[asked_pairs].tobytes(), *facts]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds.values())], list(kinds))
+            facts = [0, 0]
+
+    kinds = {"part": pa.int32(), "piece": pa.int32(), "counts": pa.binary(), "levels": pa.binary(), "known": pa.int64(), "once": pa.int64()}
+    answered = asked.repartitionById(parts, "part").mapInArrow(
+        answer, "part int, piece int, counts binary, levels binary, known long, once long"
+    )
+    return materialize(answered, "ngram-counts")
 
 
 def score_texts(
-    df: DataFrame, train: Column, key: str = "doc_id", text: str = "text", max_listed: int = 5_000_000,
-    pair_weight: float = 0.3,
+    df: DataFrame, train: Column, key: str = "doc_id", text: str = "text", pair_weight: float = 0.3
 ) -> DataFrame:
     """Learn from the rows where ``train`` holds and score every row's whole text.
 
@@ -194,83 +235,57 @@ def score_texts(
     missing ``train`` as false. Without training texts everything is unknown. Repeated rows each get a score.
 
     The model mixes the share of a token after the one before it (``pair_weight``) with its
-    share of all tokens. Workers hold the exact counts of the tokens that make up at least one
-    in ``max_listed`` of the training tokens, of which there can't be more than ``max_listed``.
-    All other tokens and all pairs are in a ``CountFilter``, which is split by n-gram into
-    parts, more of them for a larger corpus; a worker reads one part after the other for a few million
-    tokens. For ``base_score`` the exact counts of rare tokens are joined.
+    share of all tokens. Together, unknown tokens get the share of those seen once; each of them
+    counts half as much as a token seen once.
+
+    The filter grows with the corpus, so it is split by n-gram into parts of bounded size. Texts
+    are split into tokens once and kept in pieces. Each piece sends the n-grams that it holds to
+    their parts, with its training counts; a part adds these up, and sends back what its filter
+    says. So each n-gram of a piece travels once each way, however large the filter is.
     """
     spark = df.sparkSession
-    training = df.filter(train)
-    counts = materialize(_count(training, text, False).groupBy("gram").agg(F.sum("n").alias("n")), "token-counts")
-    # One row for each different count; n of them need n * n / 2 tokens.
-    kinds = counts.groupBy("n").agg(F.count("*").alias("kinds")).toArrow()
-    n, kinds = kinds["n"].to_numpy(), kinds["kinds"].to_numpy()
-    total, distinct, once = int(n @ kinds), int(kinds.sum()), int(kinds[n == 1].sum())
-    least = max(1.0, total / max_listed)
-    estimated = max(1.0, float(np.where(n >= least, n, CountFilter.MIDDLE[CountFilter.levels(n)]) @ kinds))
-    listed = counts.filter(F.col("n") >= least).toArrow()  # at most max_listed rows
-    kept, exact = listed["gram"].to_numpy().view(np.uint64), listed["n"].to_numpy()
-    order = np.argsort(kept)
-    kept, exact = kept[order], exact[order]
-    grams = _count(training, text, True).union(counts.filter(F.col("n") < least))
-    paths = _write_filter(grams, 1 + total // PART_TOKENS)
-    unseen = once / (total + once) if total else 1.0  # unseen tokens get the share of those seen once
-
-    def scored(rows: list[pa.RecordBatch], tokens: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    texts = df.select(
+        F.col(f"`{key}`").alias("key"), F.coalesce(train, F.lit(False)).alias("train"), F.col(f"`{text}`").alias("text")
+    )
+    pieces = _write_pieces(texts)
+    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("path")) - 1  # one short row for each piece
+    pieces = materialize(pieces.withColumn("piece", number), "token-pieces")
+    none = F.lit(0)
+    size = pieces.agg(
+        F.count("*").alias("pieces"), F.coalesce(F.sum("tokens"), none).alias("tokens"), F.coalesce(F.sum("trained"), none).alias("trained")
+    ).first()
+    tasks, parts, total = max(1, size["pieces"]), 1 + size["tokens"] // PART_TOKENS, size["trained"]
+    answers = _answer(_ask(pieces.repartitionById(tasks, "piece"), parts), parts)
+    distinct, once = answers.agg(F.coalesce(F.sum("known"), none), F.coalesce(F.sum("once"), none)).first()
+    unseen = (once + 1) / (total + once + 1)
+    norm = float(np.log10(total + 0.5 * (distinct + 1)))
+
+    def scored(path: str, counts: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+        rows, sizes, tokens, index = _read_piece(path)
         starts = np.cumsum(sizes) - sizes
-        unique, back = np.unique(tokens, return_inverse=True)
-        pairs, where = np.unique(_pairs(tokens), return_inverse=True)
-        found, place = _among(unique, kept)
-        n = np.where(found, exact[place] if len(kept) else 0, 0).astype(np.float64)
-        base = np.where(found, np.log10(n + 0.5), 0.0)[back]
-        n[~found], together = _ask_filter(paths, [unique[~found], pairs])
-        known, n, together = found[back], n[back], together[where]
-        alone = np.where(n > 0, (1 - unseen) * n / estimated, unseen)
+        _, where = np.unique(_pairs(tokens[index]), return_inverse=True)
+        n, together = counts[index].astype(np.float64), CountFilter.MIDDLE[levels][where]
+        alone = np.where(n > 0, (1 - unseen) * n / max(total, 1), unseen / (2 * (once + 1)))
         before = np.concatenate([[n[-1]], n[:-1]])  # the last token is an end, like the one before the first
         together = np.where(n > 0, np.minimum(together / np.maximum(before, 1), 1), 0)
         chance = np.where(before > 0, pair_weight * together + (1 - pair_weight) * alone, alone)
-        unknown = np.concatenate([[0], np.cumsum(~known)])
-        offsets = np.concatenate([unknown[starts], unknown[-1:]]).astype(np.int32)
-        table = pa.Table.from_batches(rows)
-        return pa.RecordBatch.from_arrays(
-            [
-                table.column(0).combine_chunks(), table.column(1).combine_chunks(), pa.array(sizes),
-                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(np.log10(chance), starts)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[~known].view(np.int64))),
-            ],
-            ["row", "key", "n_tokens", "known", "base", "score", "rare"],
-        )
+        sums = lambda values: pa.array(np.add.reduceat(values, starts))
+        columns = [rows.column(0), pa.array(sizes.astype(np.int64)), sums((n > 0).astype(np.int64)), sums(np.log10(n + 0.5) - norm), sums(np.log10(chance))]
+        return pa.RecordBatch.from_arrays(columns, ["key", "n_tokens", "n_known", "base_score", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, tokens, sizes, held = [], [], [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = _tokens(part.column(2).to_pylist())
-                rows.append(part.select([0, 1]))
-                tokens.append(found[0])
-                sizes.append(found[1])
-                held += len(found[0])
-                if held >= SCORED_TOKENS:
-                    yield scored(rows, np.concatenate(tokens), np.concatenate(sizes))
-                    rows, tokens, sizes, held = [], [], [], 0
-        if rows:
-            yield scored(rows, np.concatenate(tokens), np.concatenate(sizes))
-
-    texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    kinds = f"row long, key {dict(df.dtypes)[key]}, n_tokens long, known long, base double, score double, rare array<long>"
-    scored = materialize(texts.mapInArrow(score, kinds), "scores")
-    tokens = scored.select("row", F.explode("rare").alias("token"))
-    tokens = tokens.join(counts, F.col("token") == F.col("gram"), "left").groupBy(F.col("row").alias("r")).agg(
-        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest")
-    )
-    norm = float(np.log10(total + 0.5 * (distinct + 1)))
-    joined = scored.drop("rare").join(tokens, F.col("row") == F.col("r"), "left")
-    return joined.select(
-        F.col("key").alias(key), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score",
+        rows = (r for b in batches for at in range(b.num_rows) for r in b.slice(at, 1).to_pylist())
+        for path, answered in groupby(rows, lambda r: r["path"]):
+            answered = list(answered)
+            counts, levels = (b"".join(r[c] for r in answered) for c in ("counts", "levels"))
+            found = scored(path, np.frombuffer(counts, np.int64), np.frombuffer(levels, np.uint8))
+            for at in range(0, found.num_rows, 10_000):
+                yield found.slice(at, 10_000)
+
+    answers = answers.select("piece", "part", "counts", "levels").join(pieces.select("piece", "path"), "piece")
+    answers = answers.repartitionById(tasks, "piece").sortWithinPartitions("piece", "part").select("path", "counts", "levels")
+    kind = texts.schema["key"].dataType.simpleString()
+    scores = answers.mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scores.select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -249,26 +249,49 @@ def test_language_model_counts_and_held_out_accuracy(docs, empty, texts):
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
     counts = Counter(w for i, t, *_ in texts if i is not None and i % 3 != 1 for w in tokens(t))
     total, by_id = sum(counts.values()), {i: t for i, t, *_ in texts}
+    once, pairs = sum(n == 1 for n in counts.values()), Counter()
+    for i, t, *_ in texts:
+        if i is not None and i % 3 != 1:
+            pairs.update(zip([None, *tokens(t)], tokens(t)))
+    unseen = (once + 1) / (total + once + 1)
     for r in rows:
         found = tokens(by_id[r["doc_id"]])
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in found)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(found), sum(w in counts for w in found), total)
         assert r["base_score"] == pytest.approx(base)
+        # The same model with exact counts of pairs; the filter knows them to about a tenth.
+        previous, score = [None, *found[:-1]], 0.0
+        for a, b in zip(previous, found):
+            alone = (1 - unseen) * counts[b] / total if counts[b] else unseen / (2 * once + 2)
+            pair = min(pairs[a, b] / counts[a], 1) if counts[a] and counts[b] else 0
+            score += np.log10(0.3 * pair + 0.7 * alone if counts[a] else alone)
+        assert r["score"] == pytest.approx(score, rel=0.03, abs=0.1)
     held_out = [r for r in rows if r["doc_id"] is not None and r["doc_id"] % 3 == 1]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
     assert language_model.score_texts(empty, train).count() == 0
 
 
 def test_language_model_knows_rare_pairs_of_any_corpus(docs, monkeypatch):
-    monkeypatch.setattr(language_model, "PART_TOKENS", 5_000)
     train = F.col("doc_id") % 3 != 1
     whole = {(r["doc_id"], r["n_tokens"]): r for r in language_model.score_texts(docs, train).collect()}
-    for r in language_model.score_texts(docs, train, max_listed=20).collect():  # hardly a token is held exactly
+    monkeypatch.setattr(language_model, "PART_TOKENS", 500)  # many parts with few n-grams each
+    for r in language_model.score_texts(docs, train).collect():
         same = whole[r["doc_id"], r["n_tokens"]]
         assert r["n_known"] == same["n_known"] and r["base_score"] == pytest.approx(same["base_score"])
         assert r["score"] == pytest.approx(same["score"], rel=0.05)
 
 
+def test_random_letters_score_below_unseen_text(spark):
+    """Made-up documents of one vocabulary, some of them unseen, and words of random letters."""
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("aeionrst", k=rng.randint(2, 6))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=80))) for i in range(60)]
+    rows += [(i, " ".join("".join(rng.choices("bcdfgqxz", k=5)) for _ in range(80))) for i in range(60, 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") < 50).collect()}
+    assert max(scores[i] for i in range(60, 70)) < min(scores[i] for i in range(60))
+
+
 def test_filter_holds_every_count():
     grams = np.random.default_rng(4).integers(0, 2**63, 20_000).astype(np.uint64)
     counts = np.arange(20_000) % 40 + 1
