@@ -23,7 +23,8 @@ from tablecraft.llm import (
 from tablecraft.llm import near_duplicates as simhash
 from tablecraft.llm import token_files as ids
 from tablecraft.llm.text import whole_text, word_count
-from tablecraft.sources.tables import read_table
+from tablecraft.llm.totals import running_total
+from tablecraft.sources.tables import materialize, read_table
 
 SHARDS = 24
 
@@ -74,7 +75,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed, shares = mix_evenly_weighted(docs)
     shares = shares.withColumnRenamed("source", "of")
-    joined = mixed.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
+    joined = mixed.join(shares, F.col("source").eqNullSafe(F.col("of")))
     taken = (F.col("size") * F.size("counted_for")).alias("taken")
     return joined.select("doc_id", "size", "source_size", "target", taken)
 
@@ -84,17 +85,15 @@ def mix_evenly_weighted(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2),
 
     Returns the documents with ``counted_for`` and the sources with their size and target.
     """
-    sums = docs.groupBy("source").agg(F.sum("size").alias("size")).collect()  # a row for each source to be mixed
-    sums = sorted(sums, key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["size"] for r in sums]
-    targets = mixing.capped_shares(
-        sizes, [weights[i % len(weights)] for i in range(len(sums))], share * sum(sizes), passes
-    )
-    quotas = {r["source"]: t for r, t in zip(sums, targets)}
+    sums = docs.groupBy("source").agg(F.sum("size").alias("size"))
+    placed = running_total(sums, [F.lit(0)], [F.col("source").isNull(), F.col("source")], F.lit(1), "place")
+    weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("place") % len(weights) + 1).cast("int"))
+    sources = materialize(placed.select("source", "size", weight.alias("weight")), "source-weights")
+    total = sources.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    shares = materialize(mixing.capped_shares(sources, share * total, passes), "source-targets")
+    quotas = shares.select("source", F.col("target").alias("quota"))
     mixed = mixing.mix_sources(docs.withColumn("sources", F.array("source")), "size", "sources", quotas, passes)
-    table = [(r["source"], r["size"], float(t)) for r, t in zip(sums, targets)]
-    shares = docs.sparkSession.createDataFrame(table, "source string, source_size long, target double")
-    return mixed.drop("sources"), shares
+    return mixed.drop("sources"), shares.select("source", F.col("size").alias("source_size"), "target")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

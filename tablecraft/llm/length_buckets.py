@@ -2,56 +2,52 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.totals import running_total
 
-# Up to 2**EXACT_BITS every length can end a bucket; above, 2**EXACT_BITS lengths per octave.
-EXACT_BITS = 7
-
-
-def _grid(length: Column) -> Column:
-    """The smallest length of the grid of possible bucket ends that holds ``length``.
-
-    Beyond 2**EXACT_BITS the grid is under 1 % wide, so that a histogram has a few thousand
-    bars at most, however long the longest text is.
-    """
-    octave = F.greatest(F.floor(F.log2(length.cast("double"))) - EXACT_BITS, F.lit(0)).cast("int")
-    step = F.pow(F.lit(2.0), octave).cast("long")
-    return F.when(length > 0, F.ceil(length / step).cast("long") * step).otherwise(F.lit(0).cast("long"))
-
 
 def best_bucket_ends(lengths: Sequence[int], counts: Sequence[int], buckets: int) -> list[int]:
     """At most ``buckets`` ends for which padding every length to its bucket's end costs least.
 
-    ``lengths`` are distinct and ascending. Dynamic programming over the histogram:
-    ``cost[j]`` is the least padded size of the lengths up to the j-th with the buckets so far.
+    ``lengths`` are distinct and ascending. Dynamic programming over the histogram: the least
+    padded size of the first j lengths is that of some first i, plus the rows between times the
+    j-th length. Each i is a line in that length; as lengths and row counts only rise, the
+    lowest line is found by moving along their lower hull, so a bucket takes linear time.
     """
-    ends = np.asarray(lengths, dtype=np.float64)
-    below = np.concatenate([[0], np.cumsum(np.asarray(counts, dtype=np.float64))])
-    n = len(ends)
-    if n == 0:
-        return []
-    cost = np.concatenate([[0], np.full(n, np.inf)])
+    n = len(lengths)
+    below = [0]
+    for rows in counts:
+        below.append(below[-1] + rows)
+    cost: list[int | None] = [0] + [None] * n  # of the first j lengths; None if they can't be reached
     choices = []
     for _ in range(min(buckets, n)):
-        after, chosen = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64)
-        after[0] = 0
-        for j in range(1, n + 1):
-            padded = cost[:j] + ends[j - 1] * (below[j] - below[:j])
-            chosen[j] = int(padded.argmin())
-            after[j] = padded[chosen[j]]
+        hull: deque[int] = deque()
+        after, chosen = [0] + [None] * n, [0] * (n + 1)
+        at = lambda i, length: cost[i] - below[i] * length
+        for j, length in enumerate(lengths, 1):
+            i = j - 1
+            if cost[i] is not None:
+                while len(hull) > 1 and (cost[i] - cost[hull[-2]]) * (below[hull[-1]] - below[hull[-2]]) <= (
+                    cost[hull[-1]] - cost[hull[-2]]
+                ) * (below[i] - below[hull[-2]]):
+                    hull.pop()
+                hull.append(i)
+            while len(hull) > 1 and at(hull[1], length) <= at(hull[0], length):
+                hull.popleft()
+            chosen[j] = hull[0]
+            after[j] = at(hull[0], length) + below[j] * length
         cost = after
         choices.append(chosen)
     found, j = [], n
     for chosen in reversed(choices):
         if j:
-            found.append(int(ends[j - 1]))
-            j = int(chosen[j])
+            found.append(int(lengths[j - 1]))
+            j = chosen[j]
     return found[::-1]
 
 
@@ -68,7 +64,8 @@ def bucket_batches(
     Input columns with the names of the added ones are replaced.
     """
     size = F.greatest(F.coalesce(F.col(f"`{length}`").cast("long"), F.lit(0)), F.lit(0))
-    bars = df.groupBy(_grid(size).alias("end")).agg(F.count("*").alias("rows")).orderBy("end").collect()
+    # One row for each different length; n of them need texts of n * n / 2 tokens.
+    bars = df.groupBy(size.alias("end")).agg(F.count("*").alias("rows")).orderBy("end").collect()
     ends = best_bucket_ends([b["end"] for b in bars], [b["rows"] for b in bars], buckets) or [0]
     all_ends = F.array(*[F.lit(e).cast("long") for e in ends])
     bucket = F.size(F.filter(all_ends, lambda end: end < size))

@@ -3,36 +3,31 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablecraft.llm.totals import running_total
+from tablecraft.sources.tables import materialize
 
 
-def capped_shares(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
-    """Split ``total`` by weight, but give no source more than ``most`` times its size.
+def capped_shares(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """Add ``target``: ``total`` split by ``weight``, but no more than ``most`` times a source's ``size``.
 
     What a full source can't take is shared by weight among the others, again and again
     until no target is above its limit. If all are full, the rest of ``total`` is left out.
+    Each round is one aggregate over the sources, of which there may be any number.
     """
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), float(total)
-    while open_ and left > 0:
-        weight = sum(weights[i] for i in open_)
-        if weight <= 0:
+    limit, weight = F.col("size") * F.lit(float(most)), F.col("weight")
+    share, full = 0.0, None
+    while True:
+        is_full = limit <= weight * F.lit(share)
+        sums = sources.agg(F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))).first()
+        if sums[0] == full or not sums[2]:
             break
-        full = {i for i in open_ if left * weights[i] / weight >= most * sizes[i]}
-        if not full:
-            for i in open_:
-                targets[i] = left * weights[i] / weight
-            break
-        for i in full:
-            targets[i] = most * sizes[i]
-        left -= sum(targets[i] for i in full)
-        open_ -= full
-    return targets
+        full, share = sums[0], max(share, (total - (sums[1] or 0)) / sums[2])
+    return sources.withColumn("target", F.least(limit, weight * F.lit(share)))
 
 
 def route(
@@ -88,19 +83,59 @@ def route(
     return flow
 
 
+def _routes(patterns: DataFrame, quotas: DataFrame, passes: int, max_patterns: int) -> DataFrame:
+    """Where the tokens of each pattern go: (for_pattern, supply, ends), ``ends`` being running totals by source.
+
+    A source whose documents belong to no other one takes what it can get of its own pattern.
+    Only patterns that share a source with others need ``route``.
+    """
+    known = quotas.select(F.col("source").alias("s"), F.round("quota").cast("long").alias("quota"))
+    shared = patterns.filter(F.size("pattern") > 1).select(F.explode("pattern").alias("o")).distinct()
+    single = patterns.filter(F.size("pattern") == 1).withColumn("s0", F.col("pattern")[0])
+    alone = single.join(shared, F.col("s0").eqNullSafe(F.col("o")), "left_anti").join(known, F.col("s0").eqNullSafe(F.col("s")))
+    end = F.least("quota", F.col("size") * passes)
+    ends = F.when(end > 0, F.array(F.struct(end.alias("end"), F.col("s0").alias("source"))))
+    plain = alone.select(F.col("pattern").alias("for_pattern"), F.col("size").alias("supply"), ends.alias("ends"))
+
+    tangled = patterns.filter(F.size("pattern") > 1).unionByName(
+        single.join(shared, F.col("s0").eqNullSafe(F.col("o")), "left_semi").drop("s0")
+    )
+    found = tangled.limit(max_patterns + 1).collect()
+    if len(found) > max_patterns:
+        raise ValueError(f"more than {max_patterns} sets of sources that overlap")
+    if not found:
+        return plain
+    found = sorted(found, key=lambda r: [(s is None, s or "") for s in r["pattern"]])
+    wanted = known.join(shared, F.col("s").eqNullSafe(F.col("o"))).collect()  # the sources of these patterns
+    wanted = {r["s"]: r["quota"] for r in sorted(wanted, key=lambda r: (r["s"] is None, r["s"] or ""))}
+    names = list(wanted)
+    number = {name: i for i, name in enumerate(names)}
+    member_of = [[number[s] for s in r["pattern"] if s in number] for r in found]
+    plan = []
+    for r, sent in zip(found, route([r["size"] for r in found], member_of, list(wanted.values()), passes)):
+        ends, end = [], 0
+        for s, tokens_sent in sent.items():
+            end += tokens_sent
+            if tokens_sent:
+                ends.append((end, names[s]))
+        plan.append((r["pattern"], r["size"], ends))
+    schema = "for_pattern array<string>, supply long, ends array<struct<end: long, source: string>>"
+    return plain.union(patterns.sparkSession.createDataFrame(plan, schema))
+
+
 def mix_sources(
     df: DataFrame,
     size: str,
     sources: str,
-    quotas: Mapping[str | None, float],
+    quotas: DataFrame,
     passes: int = 2,
     seed: int = 0,
     max_patterns: int = 100_000,
 ) -> DataFrame:
     """Choose documents, some of them repeatedly, so that each source gets its quota of tokens.
 
-    ``sources`` is an array column: all sources that a document belongs to (null is a source
-    of its own). Documents with the same set of sources form a pattern, whose tokens
+    ``quotas`` has the columns ``source`` and ``quota``. ``sources`` is an array column of ``df``: all
+    sources that a document belongs to (null is a source of its own). Documents with the same set of sources form a pattern, whose tokens
     ``route`` sends to the quotas. A pattern's documents are laid out in a seeded order, once
     for each pass; consecutive stretches of that line go to its sources, and a document
     goes where its copy begins. Adds ``counted_for``: the sources that take the document, one
@@ -108,40 +143,18 @@ def mix_sources(
     quota by less than one document for each pattern that feeds it.
 
     Documents without sources, or of missing or no size, are taken by nobody. An empty table
-    gives an empty result. The number of patterns is checked against ``max_patterns``, as
-    the flow is solved in one place. An input column ``counted_for`` is replaced.
+    gives an empty result. There may be any number of sources; only the number of patterns that
+    overlap with others is checked against ``max_patterns``, as their flow is solved in one
+    place. An input column ``counted_for`` is replaced.
     """
-    spark = df.sparkSession
     members = F.array_sort(F.array_distinct(F.coalesce(F.col(f"`{sources}`"), F.array().cast("array<string>"))))
     tokens = F.greatest(F.coalesce(F.col(f"`{size}`").cast("long"), F.lit(0)), F.lit(0))
     work = df.select(F.struct("*").alias("row"), members.alias("pattern"), tokens.alias("size"))
-    found = work.groupBy("pattern").agg(F.sum("size").alias("size")).limit(max_patterns + 1).collect()
-    if len(found) > max_patterns:
-        raise ValueError(f"more than {max_patterns} sets of sources")
-    found = sorted(found, key=lambda r: [(s is None, s or "") for s in r["pattern"]])
-    names = list(quotas)
-    number = {name: i for i, name in enumerate(names)}
-    member_of = [[number[s] for s in r["pattern"] if s in number] for r in found]
-    flow = route([r["size"] for r in found], member_of, [round(quotas[n]) for n in names], passes)
-    plan = []
-    for r, sent in zip(found, flow):
-        ends, end = [], 0
-        for s, tokens_sent in sent.items():
-            end += tokens_sent
-            if tokens_sent:
-                ends.append((end, names[s]))
-        plan.append((r["pattern"], r["size"], ends))
-    schema = T.StructType([
-        T.StructField("for_pattern", T.ArrayType(T.StringType())),
-        T.StructField("supply", T.LongType()),
-        T.StructField("ends", T.ArrayType(T.StructType([
-            T.StructField("end", T.LongType()), T.StructField("source", T.StringType())]))),
-    ])
-    # One short row for each pattern, of which there are at most max_patterns.
-    routed = spark.createDataFrame(plan, schema)
+    patterns = materialize(work.groupBy("pattern").agg(F.sum("size").alias("size")), "patterns")
+    routed = materialize(_routes(patterns, quotas, passes, max_patterns), "routes")
     order = F.xxhash64(F.lit(seed), F.to_json(F.struct("row")))
     work = running_total(work, [F.col("pattern")], [order], F.col("size"), "before")
-    work = work.join(F.broadcast(routed), F.col("pattern") == F.col("for_pattern"), "left")
+    work = work.join(routed, F.col("pattern") == F.col("for_pattern"), "left")
     # A copy belongs to the stretch that holds its middle, so that rounding favours nobody.
     middle = lambda k: F.col("before") + k * F.col("supply") + F.floor(F.col("size") / 2)
     taker = lambda k: F.get(F.filter("ends", lambda e: middle(k) < e.getField("end")), F.lit(0))

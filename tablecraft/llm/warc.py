@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm import files
@@ -188,8 +188,10 @@ def read_archives(index: DataFrame) -> DataFrame:
                             ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"],
                         )
 
-    paths = index.select("path").distinct().repartition("path")
-    return paths.mapInArrow(
+    paths = index.select("path").distinct()
+    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("path")) - 1  # one short row for each file
+    paths = paths.withColumn("number", number).repartitionById(max(1, paths.count()), "number")
+    return paths.select("path").mapInArrow(
         read,
         "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long",
     )

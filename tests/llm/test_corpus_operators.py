@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -166,8 +167,9 @@ def test_repeats_by_brute_force(docs, empty):
 def test_mix_reaches_quotas_of_overlapping_sources(spark, empty):
     rows = [(i, 1 + i % 7, [["a"], ["a", "b"], ["b"], [None]][i % 4]) for i in range(2000)]
     table = spark.createDataFrame(rows, "id long, size long, sources array<string>")
-    quotas = {"a": 3000, "b": 1000, None: 3500}
-    first = mixing.mix_sources(table, "size", "sources", quotas).collect()
+    quotas = {"a": 3000.0, "b": 1000.0, None: 3500.0}
+    wanted = spark.createDataFrame(list(quotas.items()), "source string, quota double")
+    first = mixing.mix_sources(table, "size", "sources", wanted).collect()
     got = Counter()
     for r in first:
         assert len(r["counted_for"]) <= 2 and set(r["counted_for"]) <= set(r["sources"])
@@ -175,12 +177,48 @@ def test_mix_reaches_quotas_of_overlapping_sources(spark, empty):
             got[s] += r["size"]
     assert all(abs(got[s] - quotas[s]) < 20 for s in quotas)
     assert max(len(r["counted_for"]) for r in first if r["sources"] != [None]) == 1
-    assert sorted(first) == sorted(mixing.mix_sources(table.repartition(5), "size", "sources", quotas).collect())
-    assert mixing.mix_sources(table.limit(0), "size", "sources", quotas).count() == 0
-
-
-def test_shares_stop_at_their_limit():
-    assert mixing.capped_shares([10, 100, 100], [3, 1, 2], 150, 2) == pytest.approx([20, 130 / 3, 260 / 3])
+    assert sorted(first) == sorted(mixing.mix_sources(table.repartition(5), "size", "sources", wanted).collect())
+    assert mixing.mix_sources(table.limit(0), "size", "sources", wanted).count() == 0
+
+
+def test_shares_stop_at_their_limit(spark):
+    sources = spark.createDataFrame([(10, 3.0), (100, 1.0), (100, 2.0)], "size long, weight double")
+    targets = lambda total: [r["target"] for r in mixing.capped_shares(sources, total, 2).collect()]
+    assert targets(150) == pytest.approx([20, 130 / 3, 260 / 3])
+    assert targets(1000) == pytest.approx([20, 200, 200]) and targets(0) == [0, 0, 0]
+
+
+def test_sources_without_overlap_are_not_limited(spark):
+    table = spark.createDataFrame([(i, 10, [f"s{i // 4}"]) for i in range(400)], "id long, size long, sources array<string>")
+    quotas = table.selectExpr("sources[0] AS source", "20.0D AS quota").distinct()
+    taken = Counter(s for r in mixing.mix_sources(table, "size", "sources", quotas, max_patterns=5).collect() for s in r["counted_for"])
+    assert taken == {f"s{i}": 2 for i in range(100)}
+    both = table.withColumn("sources", F.array_append("sources", F.lit("all")))
+    with pytest.raises(ValueError):
+        mixing.mix_sources(both, "size", "sources", quotas, max_patterns=5)
+
+
+def test_flow_repeats_no_more_than_it_must():
+    """Against all ways to split the tokens of small made-up patterns."""
+    rng = random.Random(13)
+    for _ in range(40):
+        supply = [rng.randint(0, 3) for _ in range(3)]
+        member_of = [sorted(rng.sample(range(3), rng.randint(1, 3))) for _ in supply]
+        quotas = [rng.randint(0, 4) for _ in range(3)]
+        flow = mixing.route(supply, member_of, quotas, 2)
+        sent = [sum(f.values()) for f in flow]
+        got = [sum(f.get(s, 0) for f in flow) for s in range(3)]
+        assert all(g <= q for g, q in zip(got, quotas)) and all(n <= 2 * p for n, p in zip(sent, supply))
+        best = (-1, 0)
+        options = [
+            [c for c in itertools.product(*(range(2 * n + 1) if s in m else (0,) for s in range(3))) if sum(c) <= 2 * n]
+            for n, m in zip(supply, member_of)
+        ]
+        for choice in itertools.product(*options):
+            if all(sum(c[s] for c in choice) <= quotas[s] for s in range(3)):
+                again = sum(max(0, sum(c) - n) for c, n in zip(choice, supply))
+                best = max(best, (sum(map(sum, choice)), -again))
+        assert (sum(sent), -sum(max(0, n - p) for n, p in zip(sent, supply))) == best
 
 
 def test_nearest_neighbours_reach_recall(spark):
@@ -368,3 +406,15 @@ def test_small_tables_give_all_neighbours(spark):
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = Counter(r["query_id"] for r in neighbours.nearest(table, table).collect())
     assert found == dict.fromkeys(range(10), 9)
+
+
+def test_files_of_several_frames_are_read_whole(spark):
+    """Made-up pages of random letters, so large that a frame holds three of them."""
+    rng = random.Random(14)
+    pages = [(i, f"http://{i}", "".join(rng.choices("abcdefgh", k=300_000))) for i in range(10)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).cache()
+    assert index.select("path", "frame").distinct().count() > index.select("path").distinct().count()
+    found = {r["page_id"]: bytes(r["payload"]).decode() for r in warc.read_archives(index).collect()}
+    assert found == {i: html for i, _, html in pages}
+    place = index.filter("page_id = 9").first()
+    assert warc.read_record(place["path"], place["frame"], place["offset"])[1].endswith(pages[9][2].encode())
