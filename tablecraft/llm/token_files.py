@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ HEADER = "<8sQQQ"  # magic, documents, bytes of the code table, chunks
 CHUNK = "<QQQ"  # ids, words, checkpoints
 CHUNK_IDS = 1 << 22  # ids that are coded at a time
 MOST_BITS = 18
-KEPT_WORDS = 800_000  # words whose ids a worker remembers
+KEPT_WORDS = 400_000  # words whose ids a worker remembers
 _known: dict[str, dict[bytes, bytes]] = {}
 
 
@@ -39,21 +38,23 @@ def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
     known = _known.setdefault(tokenizer_file, {})
     # Special tokens, which are written in "<|" and "|>", only count in their own spelling.
     split = [(t if "<|" in t else t.lower() if t.isascii() else t).encode().split() for t in (t or "" for t in texts)]
-    new = {w for found in split for w in found if w not in known}
+    new = set().union(*split).difference(known)
+    fresh = {}
     if new:
         tokenizer, _ = _tokenizer(tokenizer_file)
         stems = {w: w[:-1] for w in new if w[-1:] in b",." and _of_letters(tokenizer, w[:-1].decode())}
-        asked = list(({b",", b"."} | (new - stems.keys()) | set(stems.values())) - known.keys())
-        fresh = {}
+        asked = list({b",", b"."}.union(new.difference(stems), stems.values()).difference(known))
         for at in range(0, len(asked), 10_000):
             fresh.update(_encode_words(tokenizer_file, asked[at : at + 10_000]))
         ids = lambda w: fresh[w] if w in fresh else known[w]
         fresh.update({w: ids(stem) + ids(w[-1:]) for w, stem in stems.items()})
-        if len(known) < KEPT_WORDS:
-            known.update(fresh)  # frequent words come early and stay
-        else:
-            known = ChainMap(fresh, known)
-    return [b"".join(map(known.__getitem__, found)) for found in split]
+    full = len(known) >= KEPT_WORDS
+    known.update(fresh)
+    encoded = [b"".join(map(known.__getitem__, found)) for found in split]
+    if full:  # frequent words come early and stay
+        for word in fresh:
+            del known[word]
+    return encoded
 
 
 def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
