@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.profiling import null_profile
 from tablecraft.plans import epidemic as plan
 from tablecraft.plans import epidemic_panel as panel
+from tablecraft.plans.case_forecast import forecast_cases
 from tablecraft.sources.tables import publish_table, read_table, store_steps
 
 # The location the single-location analyses report on, and the search-style pattern.
@@ -217,3 +218,13 @@ def fatality_since_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
 def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each wave of a country's epidemic began, peaked and ended, and how deadly it was."""
     return panel.epidemic_waves(panel.country_day_panel(_deaths(spark, data_dir), _vacc(spark, data_dir)))
+
+
+def case_death_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days deaths trail cases in each country, and the share of cases that died given that delay."""
+    return panel.case_death_delay(panel.country_reports(_deaths(spark, data_dir)))
+
+
+def epidemic_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's weekly cases four weeks ahead, beside what really happened."""
+    return forecast_cases(panel.country_reports(_deaths(spark, data_dir)))

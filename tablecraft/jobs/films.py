@@ -154,3 +154,8 @@ def film_category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_budget_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's budget, estimated from its other columns where it is missing."""
     return plan.budget_estimates(_raw(spark, data_dir))
+
+
+def film_talent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each company, director, writer and star adds to a film's gross, told apart from its partners."""
+    return plan.talent_effects(_prepared(spark, data_dir))

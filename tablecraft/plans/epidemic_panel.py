@@ -24,6 +24,18 @@ def last_versions(df: DataFrame, keys: Sequence[str], stored_at: str) -> DataFra
     return last.select(*map(quote, keys), *[F.col(f"_last.{quote(c)}").alias(c) for c in others])
 
 
+def latest_reports(deaths: DataFrame) -> DataFrame:
+    """The last stored deaths report of each location and day with a readable date."""
+    reports = with_report_date(with_place(deaths, "_at")).filter(F.col("date").isNotNull())
+    reports = reports.select("location", "date", "continent", "population", "new_cases", "new_deaths", "_at")
+    return last_versions(reports, ["location", "date"], "_at")
+
+
+def country_reports(deaths: DataFrame) -> DataFrame:
+    """The deaths columns of ``country_day_panel``, without a look at the vaccinations."""
+    return latest_reports(deaths).filter(F.col("continent").isNotNull())
+
+
 def country_day_panel(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
     """One row per country and day with its cases, deaths and the vaccinations given so far.
 
@@ -32,12 +44,10 @@ def country_day_panel(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
     also on days without a deaths report, which add no row. ``doses_per_hundred`` is its
     share of the population. The window holds one row for each day of a location.
     """
-    reports = with_report_date(with_place(deaths, "_at")).filter(F.col("date").isNotNull())
-    reports = reports.select("location", "date", "continent", "population", "new_cases", "new_deaths", "_at")
     doses = with_place(vacc, "_at").filter(F.col("date").isNotNull())
     doses = doses.select("location", "date", "new_vaccinations", "total_vaccinations", "_at")
     days = ["location", "date"]
-    joined = last_versions(reports, days, "_at").join(last_versions(doses, days, "_at"), days, "full")
+    joined = latest_reports(deaths).join(last_versions(doses, days, "_at"), days, "full")
     so_far = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.last("total_vaccinations", ignorenulls=True).over(so_far)
     # Only a deaths report gives a continent here.
@@ -93,3 +103,45 @@ def epidemic_waves(panel: DataFrame, high_part: int = 10, gap_days: int = 14) ->
         peak["weekly"].alias("peak_weekly_cases"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
         percentage(F.sum("deaths"), F.sum("cases")).alias("death_percentage"),
     ).orderBy("location", "wave")
+
+
+def case_death_delay(panel: DataFrame, longest: int = 42, least_pairs: int = 30) -> DataFrame:
+    """How many days each country's deaths trail its cases, and the share that died given that delay.
+
+    For every delay up to ``longest`` days, the cases of each day's week are correlated with the
+    deaths of the week that ends so many days later. The shortest delay among the best is taken;
+    a country has none if no delay has ``least_pairs`` pairs that vary. The location's days are
+    shuffled once: windows hold one row for each day, and each row looks ahead ``longest`` days.
+    """
+    location = Window.partitionBy("location")
+    by_day = location.orderBy("_day")
+    cases, deaths = (F.coalesce(F.col(c), F.lit(0)) for c in ("new_cases", "new_deaths"))
+    days = panel.select("location", F.unix_date("date").alias("_day"), cases.alias("cases"), deaths.alias("deaths"))
+    week, ahead = by_day.rangeBetween(-6, 0), by_day.rangeBetween(0, longest)
+    days = days.select("*", F.sum("cases").over(week).alias("weekly_cases"), F.sum("deaths").over(week).alias("weekly_deaths"))
+    later = F.map_from_arrays(F.collect_list("_day").over(ahead), F.collect_list("weekly_deaths").over(ahead))
+    days = days.select(
+        "location", "_day", "cases", "deaths", "weekly_cases", later.alias("later"),
+        F.min("_day").over(location).alias("first"), F.max("_day").over(location).alias("last"),
+    )
+    delays = F.transform(
+        F.sequence(F.lit(0), F.lit(longest)),
+        lambda d: F.struct(d.alias("delay"), F.try_element_at("later", F.col("_day") + d).alias("trailing")),
+    )
+    pairs = days.select("location", "_day", "cases", "deaths", "weekly_cases", "first", "last", F.inline(delays))
+    x, y = F.col("weekly_cases"), F.col("trailing")
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    fits = pairs.groupBy("location", "delay").agg(
+        F.when(F.regr_count(y, x) >= least_pairs, F.try_divide(F.regr_sxy(y, x), spread)).alias("correlation"),
+        percentage(
+            F.sum(F.when(F.col("_day") >= F.col("first") + F.col("delay"), F.col("deaths"))),
+            F.sum(F.when(F.col("_day") <= F.col("last") - F.col("delay"), F.col("cases"))),
+        ).alias("death_percentage"),
+    )
+    # Equally good delays may differ in their last digits.
+    good = F.col("correlation") >= F.max("correlation").over(location) - 1e-9
+    best = F.min(F.when(F.col("good"), F.struct("delay", "correlation", "death_percentage")))
+    found = fits.withColumn("good", good).groupBy("location").agg(best.alias("best"))
+    return found.select(
+        "location", F.col("best.delay").alias("delay_days"), "best.correlation", "best.death_percentage"
+    ).orderBy("location")

@@ -255,3 +255,27 @@ SELECT w.location, wave, first_day, last_day, peak_day, peak_weekly_cases, CAST(
   CAST(SUM(deaths) AS BIGINT) AS deaths, (SUM(deaths) / NULLIF(SUM(cases), 0)) * 100 AS death_percentage
 FROM waves w JOIN days d ON d.location = w.location AND d.date BETWEEN first_day AND last_day
 GROUP BY ALL ORDER BY w.location, wave"""
+
+CASE_DEATH_DELAY = f"""
+WITH {_PANEL},
+days AS (SELECT location, date, COALESCE(new_cases, 0) AS cases, COALESCE(new_deaths, 0) AS deaths FROM panel),
+weeks AS (SELECT location, date, SUM(cases) OVER week AS cases, SUM(deaths) OVER week AS deaths FROM days
+  WINDOW week AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)),
+pairs AS (SELECT a.location, CAST(k AS INTEGER) AS delay, a.cases, b.deaths FROM weeks a CROSS JOIN range(43) r(k)
+  JOIN weeks b ON b.location IS NOT DISTINCT FROM a.location AND b.date = a.date + CAST(k AS INTEGER)),
+fits AS (SELECT location, delay, corr(deaths, cases) AS correlation FROM pairs GROUP BY location, delay
+  HAVING COUNT(*) >= 30 AND MIN(cases) < MAX(cases) AND MIN(deaths) < MAX(deaths)),
+good AS (SELECT * FROM fits QUALIFY correlation >= MAX(correlation) OVER (PARTITION BY location) - 1e-9),
+best AS (SELECT location, MIN(delay) AS delay_days, arg_min(correlation, delay) AS correlation FROM good GROUP BY location),
+spans AS (SELECT *, MIN(date) OVER (PARTITION BY location) AS first, MAX(date) OVER (PARTITION BY location) AS last FROM days)
+SELECT s.location, delay_days, correlation, SUM(deaths) FILTER (WHERE date >= first + delay_days)
+  / NULLIF(SUM(cases) FILTER (WHERE date <= last - delay_days), 0) * 100 AS death_percentage
+FROM spans s LEFT JOIN best b ON b.location IS NOT DISTINCT FROM s.location GROUP BY ALL ORDER BY s.location"""
+
+# What the case forecast shows beside its forecasts.
+WEEKLY_CASES = f"""
+WITH {_PANEL},
+weeks AS (SELECT location, CAST(date_trunc('week', date) AS DATE) AS week,
+    CAST(GREATEST(SUM(COALESCE(new_cases, 0)), 0) AS BIGINT) AS cases FROM panel GROUP BY ALL HAVING COUNT(*) = 7)
+SELECT w.location, w.week, w.cases, w.week + 28 AS forecast_week, l.cases AS actual_cases
+FROM weeks w LEFT JOIN weeks l ON l.location IS NOT DISTINCT FROM w.location AND l.week = w.week + 28"""

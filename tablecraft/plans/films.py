@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.text import extract_year
 from tablecraft.operators.aggregates import distinct_values
 from tablecraft.operators.cleaning import fill_and_cast
+from tablecraft.operators.effects import joint_effects
 from tablecraft.operators.schema import numeric_columns
 from tablecraft.operators.stats import (
     category_codes,
@@ -94,6 +95,20 @@ def category_effects(prepared: DataFrame) -> DataFrame:
     return explained_by_category(prepared, text_columns(prepared), "gross")
 
 
+def talent_effects(prepared: DataFrame) -> DataFrame:
+    """What each company, director, writer and star multiplies a film's gross revenue by.
+
+    Films are compared with the mean logarithm of their year, and the names of a film share
+    what is left; names with few films stay near 1. Films without revenue don't count.
+    """
+    roles = ["company", "director", "writer", "star"]
+    films = prepared.filter("gross > 0").select("year", *roles, F.log("gross").alias("y"))
+    years = films.groupBy(F.col("year").alias("of")).agg(F.avg("y").alias("usual"))
+    films = films.join(years, F.col("year").eqNullSafe(F.col("of"))).select(*roles, (F.col("y") - F.col("usual")).alias("y"))
+    found = joint_effects(films, roles, "y")
+    return found.select("role", "name", F.col("rows").alias("films"), F.exp("effect").alias("lift"))
+
+
 def _known(col: str) -> Column:
     return F.when((F.col(col) > 0) & ~F.isnan(col), F.col(col))
 

@@ -37,6 +37,7 @@ CASES = [
     ("country_day_panel", sql.COUNTRY_DAY_PANEL),
     ("fatality_since_vaccination", sql.FATALITY_SINCE_VACCINATION),
     ("epidemic_waves", sql.EPIDEMIC_WAVES),
+    ("case_death_delay", sql.CASE_DEATH_DELAY),
 ]
 
 
