@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.sources.tables import materialize
@@ -112,11 +112,7 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         found.append((q_ids[at + i[top]], ids[j[top]], exact[top]))
     if not found:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    who, vec, score = (np.concatenate(c) for c in zip(*found))
-    starts = np.flatnonzero(np.r_[True, who[1:] != who[:-1]]) if len(who) else np.empty(0, np.int64)
-    offsets = pa.array(np.r_[starts, len(who)].astype(np.int32))
-    near = pa.StructArray.from_arrays([pa.array(-score), pa.array(vec)], ["far", "vec_id"])
-    return pa.table({"query_id": pa.array(who[starts]), "near": pa.ListArray.from_arrays(offsets, near)})
+    return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
 def nearest(
@@ -135,13 +131,14 @@ def nearest(
     Both tables have ``vec_id`` (long) and ``embedding`` (array). Returns query_id, rank
     (from 1), vec_id and score, without the query's own row; ties go to the smaller vec_id.
     Vectors that are missing, zero, or hold missing or non-finite numbers take no part, nor do
-    those without an id or of another length than the first. Repeated rows count once. An
-    empty table gives an empty result.
+    those without an id or of another length than most. Repeated rows count once. An empty
+    table gives an empty result.
 
     The trees are fitted to a random sample of about ``fit_rows`` vectors, and every vector is
     in one leaf of each tree. A query visits ``visit_share`` of all leaves, the nearest first,
-    or more until ``k`` others are within reach, and ranks all rows of those exactly. Where vectors have few near neighbours, as random
-    ones in many dimensions, recall needs a large share; where they cluster, a small one does.
+    or more until ``k`` others are within reach, and ranks all rows of those exactly. Where
+    vectors have few near neighbours, as random ones in many dimensions, recall needs a large
+    share; where they cluster, a small one does.
     Rows and queries meet in blocks of about ``block_rows``, however full a leaf is.
     """
     spark = vectors.sparkSession
@@ -151,14 +148,15 @@ def nearest(
     answer = "query_id long, rank int, vec_id long, score double"
     # Repeated rows would take the places of others among the best of a block.
     vectors, queries = materialize(clean(vectors).distinct(), "vectors"), clean(queries).distinct()
-    first = vectors.select(F.size("embedding").alias("n")).first()
-    if first is None:
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"))
+    usual = lengths.orderBy(F.desc("n"), "length").first()
+    if usual is None:
         return spark.createDataFrame([], answer)
-    same_length = F.size("embedding") == first["n"]
+    same_length = F.size("embedding") == usual["length"]
     vectors, queries = vectors.filter(same_length), queries.filter(same_length)
-    n, asked = vectors.count(), queries.count()
+    n, asked = usual["n"], queries.count()
     sample = vectors.sample(min(1.0, fit_rows / n), seed).limit(2 * fit_rows).select("embedding").toArrow()
-    points = _matrix(sample["embedding"]) if sample.num_rows else np.zeros((1, first["n"]))
+    points = _matrix(sample["embedding"]) if sample.num_rows else np.zeros((1, usual["length"]))
     ids = iter(range(trees * leaves))
     forest = [grow_tree(points, leaves, np.random.default_rng([seed, t]), ids) for t in range(trees)]
     n_leaves = next(ids, trees * leaves)
@@ -196,10 +194,9 @@ def nearest(
     ).select("*", every(row_blocks).alias("row_block"))
     scored = wanted.groupBy(*cells).cogroup(rows.groupBy(*cells)).applyInArrow(
         lambda left, right: best_in_block(left, right, k),
-        "query_id long, near array<struct<far:double,vec_id:long>>",
-    )
-    merged = scored.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    merged = merged.select("query_id", F.posexplode(F.slice(F.sort_array("near"), 1, k)).alias("place", "found"))
-    return merged.select(
-        "query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", (-F.col("found.far")).alias("score")
+        "query_id long, vec_id long, score double",
     )
+    # A row met in several trees has the same score in each, so its copies share one rank.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = scored.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score").distinct()

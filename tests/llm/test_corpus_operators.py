@@ -401,6 +401,14 @@ def test_repeated_vectors_leave_room_for_others(spark):
         assert got == [400, *np.argsort(-scores)[:9].tolist()]
 
 
+def test_vectors_of_an_odd_length_are_left_out(spark):
+    points = np.random.default_rng(8).normal(size=(9, 8)).tolist()
+    rows = [(100 + i, [1.0, 2.0]) for i in range(5)] + list(enumerate(points))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = Counter(r["query_id"] for r in neighbours.nearest(table, table).collect())
+    assert found == dict.fromkeys(range(9), 8)
+
+
 def test_small_tables_give_all_neighbours(spark):
     points = np.random.default_rng(7).normal(size=(10, 8))
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
