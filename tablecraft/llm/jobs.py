@@ -42,14 +42,11 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of every document and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rules = quality.order_rules(docs)
-    measured = quality.measure_quality(docs)
-    named = {m: F.col(m) for m in quality.MEASURES}
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge_quality(docs, quality.order_rules(docs), measures=measures)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & quality.first_rejection(named, rules).isNull()).alias("kept"),
+    return judged.select(
+        "doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("reason").isNull()).alias("kept")
     )
 
 

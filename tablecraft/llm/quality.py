@@ -104,27 +104,55 @@ def first_rejection(measures: Mapping[str, Column], rules: Sequence[Rule]) -> Co
     return chain
 
 
+def judge_quality(
+    df: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Add the named ``measures`` to each row, and ``reason``: the first of ``rules`` to reject it, or null.
+
+    Measures that aren't named are taken only of the texts that reach a rule which needs
+    them. A missing text counts as empty; input columns with the names of added ones are replaced.
+    """
+    split = _with_repeats(_split(df, text), F.lit(True))
+    found = _text_measures(F.col("text"), F.col("found"), F.col("lines"))
+    split = split.withColumns({m: c for m, c in found.items() if m in measures})
+    named = {**found, **{m: F.col(m) for m in measures}, "n_repeat_words": F.col("n_repeat_words")}
+    added = [*measures, "reason"]
+    kept = [F.col("row").getField(c).alias(c) for c in df.columns if c not in added]
+    return split.select(*kept, *measures, first_rejection(named, rules).alias("reason"))
+
+
 def order_rules(
     df: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 0
 ) -> list[Rule]:
     """The rules by how much they reject for what they cost, the best first.
 
     Cost (seconds) and rejected share are measured rule by rule on a random sample of about
-    ``sample_rows`` texts. The order changes how long a cascade takes and which of several
-    reasons it names, never what it rejects.
+    ``sample_rows`` texts; the time that a rule without any work takes is no part of the cost.
+    The order changes how long a cascade takes and which of several reasons it names, never
+    what it rejects.
     """
     rows = df.count()
     if not rows:
         return list(rules)
     share = min(1.0, sample_rows / rows)
     sample = materialize(df.select(F.col(f"`{text}`").alias("text")).sample(share, seed), "quality-sample")
-    ranked = []
-    for place, rule in enumerate(rules):
+
+    def run(rule: Rule) -> float:
+        # Built anew for each run: a query that runs again takes its first stage from the run before.
         rejected = _reject(sample, "text", [rule]).agg(F.avg(F.col("reason").isNotNull().cast("double")))
-        rejected.collect()  # compiles the rule's code, which isn't part of its cost
+        return rejected.collect()[0][0] or 0.0
+
+    def measure(rule: Rule) -> tuple[float, float]:
+        run(rule)  # compiles the rule's code, which isn't part of its cost
         began = time.perf_counter()
-        found = rejected.collect()[0][0] or 0.0
-        ranked.append((-found / (time.perf_counter() - began), place, rule))
+        found = run(rule)
+        return found, time.perf_counter() - began
+
+    _, idle = measure(Rule("nothing", lambda m: F.lit(False)))
+    ranked = []
+    for place, rule in enumerate(rules):
+        found, spent = measure(rule)
+        ranked.append((-found / max(spent - idle, 0.001), place, rule))
     return [rule for _, _, rule in sorted(ranked, key=lambda r: r[:2])]
 
 

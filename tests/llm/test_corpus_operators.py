@@ -102,6 +102,23 @@ def test_quality_filter_agrees_in_any_order(docs, empty):
     assert quality.filter_quality(empty).count() == 0
 
 
+def test_rules_that_never_reject_come_last(docs):
+    short = quality.Rule("short", lambda m: m["n_words"] < 10)
+    never = quality.Rule("never", lambda m: m["n_words"] < 0)
+    assert [r.name for r in quality.order_rules(docs, rules=[never, short])] == ["short", "never"]
+    assert sorted(r.name for r in quality.order_rules(docs)) == sorted(r.name for r in quality.RULES)
+
+
+def test_judged_documents_name_the_first_rule_that_rejects(docs, empty):
+    for rules in (quality.RULES, quality.RULES[::-1]):
+        kept = Counter(r["text"] for r in quality.filter_quality(docs, rules=rules).collect())
+        judged = quality.judge_quality(docs, rules, measures=["n_words", "n_repeat_words"]).collect()
+        assert Counter(r["text"] for r in judged if r["reason"] is None) == kept
+        first = {r["text"]: r["reason"] for r in judged}
+        assert first[None] == "few_words" and first["word " * 20_000] == "repeated_words"
+    assert quality.judge_quality(empty).count() == 0
+
+
 def test_repeated_words_by_brute_force(docs):
     for r in quality.measure_quality(docs).collect():
         found = (r["text"] or "").split()
