@@ -17,7 +17,7 @@ from tablecraft.sources.tables import materialize
 
 GRAM = 40  # bytes of the q-grams that open the initial buckets
 CHUNK_BYTES = 1 << 20  # text that is searched for q-grams at a time
-PIECE_BYTES = 1 << 23  # suffixes that are sorted at a time
+PIECE_BYTES = 1 << 20  # suffixes that are sorted at a time, for which a task needs about 100 times the memory
 COMMON_RUNS = 1000  # runs above which a q-gram's strings are compared one by one, in many tasks
 HELD_STRINGS = 200_000  # of those, the strings that a task holds to find equal ones
 

@@ -7,10 +7,12 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -443,3 +445,18 @@ def test_files_of_several_frames_are_read_whole(spark):
     assert found == {i: html for i, _, html in pages}
     place = index.filter("page_id = 9").first()
     assert warc.read_record(place["path"], place["frame"], place["offset"])[1].endswith(pages[9][2].encode())
+
+
+def test_search_for_repeats_sorts_small_pieces():
+    """A task's memory doesn't grow with the strings that it gets: 8 MB of them took over 600 MB at once."""
+    rng, n = random.Random(1), 40_000
+    numbers = pa.array(np.arange(n))
+    columns = [pa.array(np.arange(n) // 2), numbers, numbers, numbers, numbers, pa.array([rng.randbytes(200) for _ in range(n)])]
+    batch = pa.RecordBatch.from_arrays(columns, ["gram", "volume", "row", "start", "end", "string"])
+    tracemalloc.start()
+    try:
+        found = sum(b.num_rows for b in repeats._search_repeats(iter([batch]), 100))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 0 and peak < 250e6
