@@ -63,6 +63,13 @@ def test_joint_effects_by_dense_solution(spark, penalty):
     assert joint_effects(df.filter("y > 99"), ["a", "b", "c"], "y").count() == 0
 
 
+def test_names_of_single_rows_take_no_steps(spark):
+    rows = [("a", "b", "c", 1.0), ("d", "e", None, 2.0), ("f", None, None, -3.0), (None, None, None, 4.0)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, y double")
+    found = {(r["role"], r["name"]): r["effect"] for r in joint_effects(df, ["a", "b", "c"], "y", most_steps=1).collect()}
+    assert found == pytest.approx(dense_effects(rows, ["a", "b", "c"], 5.0), rel=1e-12)
+
+
 def test_talent_effects_keep_their_law(spark, odd_dir):
     """Five times an effect is what its films have left over, by which the effects are the best ones."""
     lift = {(r["role"], r["name"]): (r["films"], math.log(r["lift"])) for r in films.film_talent_effects(spark, odd_dir).collect()}
