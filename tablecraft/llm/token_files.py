@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,41 +25,55 @@ CHUNK = "<QQQ"  # ids, words, checkpoints
 CHUNK_IDS = 1 << 22  # ids that are coded at a time
 MOST_BITS = 18
 KEPT_WORDS = 400_000  # words whose ids a worker remembers
-_known: dict[str, dict[bytes, bytes]] = {}
+_known: dict[str, dict[str, bytes]] = {}
+_joining: dict[str, dict[str, bool]] = {}
 
 
-def encode_texts(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
+def encode_texts(tokenizer_file: str, texts: list[str | None] | pa.Array) -> list[bytes]:
     """The token ids of each text as little-endian 32-bit integers, without special tokens.
 
     For tokenizers that drop white space, ignore the case of A-Z, and part letters from
-    punctuation: each word is encoded once and then remembered, which gives the ids of the
-    whole text. A comma or full stop after letters is a token of its own, but not after a letter
+    punctuation: each different word is encoded once and then remembered, which gives the ids of
+    the whole text. Punctuation after letters is encoded apart from them, but not after a letter
     that the tokenizer takes apart into a letter and a mark.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     known = _known.setdefault(tokenizer_file, {})
+    column = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+    split = pc.ascii_split_whitespace(column)
+    places = split.flatten().dictionary_encode()
+    words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
     # Special tokens, which are written in "<|" and "|>", only count in their own spelling.
-    split = [(t if "<|" in t else t.lower() if t.isascii() else t).encode().split() for t in (t or "" for t in texts)]
-    new = set().union(*split).difference(known)
-    fresh = {}
-    if new:
-        tokenizer, _ = _tokenizer(tokenizer_file)
-        stems = {w: w[:-1] for w in new if w[-1:] in b",." and _of_letters(tokenizer, w[:-1].decode())}
-        asked = list({b",", b"."}.union(new.difference(stems), stems.values()).difference(known))
-        for at in range(0, len(asked), 10_000):
-            fresh.update(_encode_words(tokenizer_file, asked[at : at + 10_000]))
-        ids = lambda w: fresh[w] if w in fresh else known[w]
-        fresh.update({w: ids(stem) + ids(w[-1:]) for w, stem in stems.items()})
+    words = [w.lower() if w.isascii() and "<|" not in w else w for w in words]
+    joining = _joining_letters(tokenizer_file, words)
+    stems = [w.rstrip(punctuation) for w in words]
+    stems = [s if s.isalpha() and (s.isascii() or joining.isdisjoint(s)) else w for s, w in zip(stems, words)]
+    tails = [w[len(s) :] for s, w in zip(stems, words)]
+    fresh = dict(_encode_words(tokenizer_file, set(stems).union(tails).difference(known)))
     full = len(known) >= KEPT_WORDS
     known.update(fresh)
-    encoded = [b"".join(map(known.__getitem__, found)) for found in split]
+    coded = [known[s] + known[t] if t else known[s] for s, t in zip(stems, tails)]
     if full:  # frequent words come early and stay
         for word in fresh:
             del known[word]
-    return encoded
+    ids = pa.array(coded, pa.large_binary()).take(places.indices)  # those of all words, one after another
+    starts = np.frombuffer(ids.buffers()[1], dtype="<i8") if len(ids) else np.zeros(1, dtype="<i8")
+    bounds = starts[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+    data = memoryview(ids.buffers()[2] or b"")
+    return [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+def _joining_letters(tokenizer_file: str, words: list[str]) -> set[str]:
+    """The letters in ``words`` that the tokenizer doesn't part from punctuation behind them."""
+    tokenizer, _ = _tokenizer(tokenizer_file)
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    joining, letters = _joining.setdefault(tokenizer_file, {}), set("".join(words))
+    for c in letters.difference(joining):
+        joining[c] = c.isalpha() and ids(c + ",") != ids(c) + ids(",")
+    return {c for c in letters if joining[c]}
+
+
+def _encode_words(tokenizer_file: str, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
     """Each word with its ids.
 
     Words of letters alone are encoded as lines of 200, which are cut after each id that ends
@@ -65,15 +81,17 @@ def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[byt
     all words with other characters.
     """
     tokenizer, ends_word = _tokenizer(tokenizer_file)
-    encode = lambda texts: (
-        np.array(c.ids, dtype="<u4")
-        for c in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-    )
+
+    def encode(texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), 50):
+            for coded in tokenizer.encode_batch_fast(texts[at : at + 50], add_special_tokens=False):
+                yield np.array(coded.ids, dtype="<u4")
+
     single, plain = [], []
     for w in words:
-        (plain if _of_letters(tokenizer, w.decode()) else single).append(w)
+        (plain if w.isalpha() else single).append(w)
     lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
-    for line, ids in zip(lines, encode(map(b" ".join, lines))):
+    for line, ids in zip(lines, encode([" ".join(line) for line in lines])):
         ends, coded = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist(), ids.tobytes()
         if len(ends) == len(line):
             yield from zip(line, (coded[a:b] for a, b in zip([0, *ends], ends)))
@@ -82,13 +100,6 @@ def _encode_words(tokenizer_file: str, words: list[bytes]) -> Iterator[tuple[byt
     yield from zip(single, (ids.tobytes() for ids in encode(single)))
 
 
-def _of_letters(tokenizer: object, word: str) -> bool:
-    """Whether a word consists of letters alone, and still does when the tokenizer has normalized it."""
-    if word.isascii() or not word.isalpha() or tokenizer.normalizer is None:
-        return word.isalpha()
-    return tokenizer.normalizer.normalize_str(word).isalpha()
-
-
 _tokenizers: dict[str, tuple[object, np.ndarray]] = {}
 
 
@@ -135,9 +146,9 @@ def write_token_files(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                packed = [packer.compress(_narrow(t)) for t in encode_texts(tokenizer_file, part.column(1).to_pylist())]
+            for at in range(0, batch.num_rows, 3000):
+                part = batch.slice(at, 3000)
+                packed = [packer.compress(_narrow(t)) for t in encode_texts(tokenizer_file, part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["key", "ids"])
 
     docs = materialize(docs.mapInArrow(tokenize, "key long, ids binary"), "token-ids")

@@ -367,6 +367,23 @@ def test_marks_after_letters_that_are_taken_apart():
     assert token_files.encode_texts(path, found) == wanted
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts of words with endings, special tokens and marks.
+    endings = ["", ",", "...", "!!", "$$$", "'", "'s", "'s.", "\u0307.", "\u00a0,", "<|endoftext|>"]
+    texts = [None, "", *(f" Quorvix{a} quorvix{b}\n\u00c9t\u00e9{a}" for a in endings for b in endings)]
+    tokenizer, asked, encode = Tokenizer.from_file(path), [], token_files._encode_words
+    wanted = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    monkeypatch.setattr(token_files, "_known", {})
+    monkeypatch.setattr(token_files, "_encode_words", lambda p, words: encode(p, [asked.append(w) or w for w in words]))
+    assert token_files.encode_texts(path, texts) == wanted
+    assert token_files.encode_texts(path, texts) == wanted
+    assert "quorvix" in asked and len(asked) == len(set(asked))
+    assert not {"quorvix,", "quorvix...", "quorvix!!", "quorvix$$$"}.intersection(asked)
+
+
 def test_different_texts_under_one_key_stay(spark):
     rng = random.Random(8)
     found = [" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(6)]
