@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.folding import comparison_keys
 from tablecraft.functions.util import CASE_ACCENT_INSENSITIVE, collated, quote
 
 
@@ -100,14 +101,17 @@ def fill_from_siblings(
     were missing before the fill.
     """
     k, v, rid = quote(key), quote(col), quote(row_id)
+    keys = comparison_keys(key) if collation == CASE_ACCENT_INSENSITIVE else [collated(key, collation)]
     donors = (
         df.filter(F.col(v).isNotNull() & F.col(k).isNotNull())
-        .groupBy(collated(key, collation).alias("_fill_key"))
+        .groupBy(*[c.alias(f"_donor_key{i}") for i, c in enumerate(keys)])
         .agg(F.min(F.struct(F.col(rid).alias("id"), F.col(v).alias("val"))).alias("_donor"))
     )
     present = df.filter(F.col(v).isNotNull())
-    missing = df.filter(F.col(v).isNull())
-    joined = missing.join(donors, collated(missing[k], collation) == donors["_fill_key"], "left")
+    missing = df.filter(F.col(v).isNull()).withColumns({f"_key{i}": c for i, c in enumerate(keys)})
+    # Every donor has a key, so a NULL key finds none.
+    same = [F.col(f"_key{i}").eqNullSafe(F.col(f"_donor_key{i}")) for i in range(len(keys))]
+    joined = missing.join(donors, same, "left")
     fill = F.coalesce(F.col(v), F.col("_donor.val")).alias(col)
     columns = [fill if c == col else F.col(quote(c)) for c in df.columns]
     if missing_flag is not None:

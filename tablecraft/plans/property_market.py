@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.arithmetic import percentage
+from tablecraft.functions.folding import comparison_keys
 from tablecraft.functions.text import whole_dollars
 from tablecraft.functions.util import collated, quote
 from tablecraft.operators.aggregates import first_present
@@ -34,12 +35,14 @@ def deeds(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     reference, price = F.col("LegalReference"), whole_dollars("SalePrice")
     own = F.when(reference.isNull(), F.col("UniqueID"))
-    grouped = clean.groupBy(collated("LegalReference").alias("_reference"), own.alias("_own")).agg(
+    plain, other = comparison_keys("LegalReference")
+    parcel = F.when(F.col("ParcelID").isNotNull(), F.struct(*comparison_keys("ParcelID")))
+    grouped = clean.groupBy(plain.alias("_plain"), other.alias("_other"), own.alias("_own")).agg(
         F.min(F.struct("UniqueID", "LegalReference", *map(quote, keep))).alias("_first"),
         first_present("DateSale", "UniqueID").alias("DateSale"),
         first_present(price, "UniqueID").alias("price"),
         F.count_distinct(price).alias("prices"),
-        F.count_distinct(collated("ParcelID")).alias("parcels"),
+        F.count_distinct(parcel).alias("parcels"),
         F.count("*").alias("records"),
     )
     kept = [F.col(f"_first.{quote(c)}").alias(c) for c in keep]
