assessment_ratio_study: show the table of folded characters once in a plan

Symptom: the driver ran out of memory on small tables, and the event log grew to hundreds of MB.
Evidence: over 5 MB of sales the log reached 324 MB before the query ended; each key repeated a table of 7,300 characters nine times, and every plan update prints it again.
Fix: characters that stand for several letters are spelled out first, so that folding needs the table once; deeds gives its keys short names before it groups by them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 831 s, shuffle 6.52 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.24 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4590 -> 2952 s, shuffle 40.20 -> 18.37 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 7.18 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1134 -> 864 s, shuffle 6.67 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.23 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -35,12 +35,15 @@ def _equivalents() -> tuple[str, str, dict[str, str]]:
 
 
 def _folded(text: Column) -> Column:
-    """The text with every character that has a plain equivalent replaced by it, in lower case."""
+    """The text with every character that has a plain equivalent replaced by it, in lower case.
+
+    The table of characters is long and every plan that folds a text shows it, so it stands here once.
+    """
     characters, plain, longer = _equivalents()
-    short = F.translate(text, characters, plain)
     pairs = F.create_map(*[F.lit(x) for pair in longer.items() for x in pair])
-    spelled = F.array_join(F.transform(F.split(short, ""), lambda c: F.coalesce(F.try_element_at(pairs, c), c)), "")
-    return F.lower(F.when(_is_plain(short), short).otherwise(spelled))
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda c: F.coalesce(F.try_element_at(pairs, c), c)), "")
+    short = F.translate(text, "".join(longer), "") == text  # has none of the characters with longer equivalents
+    return F.lower(F.translate(F.when(short, text).otherwise(spelled), characters, plain))
 
 
 def comparison_keys(col: Column | str) -> list[Column]:
@@ -50,10 +53,8 @@ def comparison_keys(col: Column | str) -> list[Column]:
     have none, and stand in the second, which is compared under the collation.
     """
     text = as_column(col)
-    folded = _folded(text)
-    plain = F.when(_is_plain(text), F.lower(text)).when(_is_plain(folded), folded)
-    other = F.when(~_is_plain(text), F.when(~_is_plain(folded), text))
-    return [plain, collated(other, CASE_ACCENT_INSENSITIVE)]
+    letters = F.when(_is_plain(text), F.lower(text)).otherwise(_folded(text))
+    return [F.when(_is_plain(letters), letters), collated(F.when(~_is_plain(letters), text), CASE_ACCENT_INSENSITIVE)]
 
 
 # Plain texts and the code points (hexadecimal) that equal them under the collation; those of "" are ignored.

@@ -33,16 +33,21 @@ def deeds(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     from the lowest UniqueID that has one; ``prices``, the number of different prices (above 1
     when the records disagree); ``parcels``, the number of different parcels; ``records``.
     """
-    reference, price = F.col("LegalReference"), whole_dollars("SalePrice")
-    own = F.when(reference.isNull(), F.col("UniqueID"))
     plain, other = comparison_keys("LegalReference")
-    parcel = F.when(F.col("ParcelID").isNotNull(), F.struct(*comparison_keys("ParcelID")))
-    grouped = clean.groupBy(plain.alias("_plain"), other.alias("_other"), own.alias("_own")).agg(
+    # Named first, as a plan repeats the whole expression wherever it shows an unnamed one.
+    named = clean.withColumns({
+        "_plain": plain,
+        "_other": other,
+        "_own": F.when(F.col("LegalReference").isNull(), F.col("UniqueID")),
+        "_parcel": F.when(F.col("ParcelID").isNotNull(), F.struct(*comparison_keys("ParcelID"))),
+        "_price": whole_dollars("SalePrice"),
+    })
+    grouped = named.groupBy("_plain", "_other", "_own").agg(
         F.min(F.struct("UniqueID", "LegalReference", *map(quote, keep))).alias("_first"),
         first_present("DateSale", "UniqueID").alias("DateSale"),
-        first_present(price, "UniqueID").alias("price"),
-        F.count_distinct(price).alias("prices"),
-        F.count_distinct(parcel).alias("parcels"),
+        first_present("_price", "UniqueID").alias("price"),
+        F.count_distinct("_price").alias("prices"),
+        F.count_distinct("_parcel").alias("parcels"),
         F.count("*").alias("records"),
     )
     kept = [F.col(f"_first.{quote(c)}").alias(c) for c in keep]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tablecraft.functions.folding import comparison_keys
+from tablecraft.functions.folding import _equivalents, comparison_keys
 from tablecraft.functions.util import collated
 from tablecraft.operators.windows import remove_duplicates
 from tablecraft.plans.property_market import deeds
@@ -35,3 +35,11 @@ def test_texts_are_not_sorted_under_a_collation(spark):
     for df in (kept, found):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "collate(LegalReference" not in plan
+
+
+def test_plans_show_the_table_of_characters_few_times(spark):
+    """It has thousands of characters, and the driver keeps the text of every plan."""
+    table = spark.createDataFrame([("\u00c9lan",)], "text string")
+    keys = [key.alias(f"k{i}") for i, key in enumerate(comparison_keys("text"))]
+    shown = table.select(*keys)._jdf.queryExecution().analyzed().toString()
+    assert 0 < shown.count(_equivalents()[0][100:200]) <= 3
