assessment_ratio_study: find the assessed deeds once and group them once

Symptom: the study shuffled 15 times as much as it read.
Evidence: sales were cleaned and grouped by deed twice, for the medians and for the distance from them, and counting each deed's parcels shuffled all sales a second time.
Fix: the assessed deeds are stored before their medians are taken, and deeds of one parcel are told by an equal least and greatest parcel, which needs a single grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1300 -> 831 s, shuffle 6.52 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.24 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4590 -> 2952 s, shuffle 40.20 -> 18.37 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 7.18 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1134 -> 864 s, shuffle 6.67 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.23 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -21,17 +21,21 @@ from tablecraft.functions.util import collated, quote
 from tablecraft.operators.aggregates import first_present
 from tablecraft.operators.stats import group_medians
 from tablecraft.operators.windows import previous_in_group
+from tablecraft.sources.tables import materialize
 
 PROPERTY = ["ParcelID", "Property_Address", "Property_City"]
 
 
-def deeds(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def deeds(clean: DataFrame, keep: Sequence[str] = (), single: bool = False) -> DataFrame:
     """One row per deed of the cleaned sales: those with an equal LegalReference.
 
     A sale without one is a deed of its own. Columns: ``UniqueID`` (the lowest), ``LegalReference``
     and the columns in ``keep`` as on that sale; ``DateSale`` and ``price`` (whole dollars), each
     from the lowest UniqueID that has one; ``prices``, the number of different prices (above 1
     when the records disagree); ``parcels``, the number of different parcels; ``records``.
+
+    With ``single`` only the deeds of one parcel. They are those whose least and greatest parcel are
+    equal, which takes one shuffle less than counting the different ones.
     """
     plain, other = comparison_keys("LegalReference")
     # Named first, as a plan repeats the whole expression wherever it shows an unnamed one.
@@ -42,21 +46,23 @@ def deeds(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "_parcel": F.when(F.col("ParcelID").isNotNull(), F.struct(*comparison_keys("ParcelID"))),
         "_price": whole_dollars("SalePrice"),
     })
+    one = F.when(F.min("_parcel") == F.max("_parcel"), 1).cast("bigint")
     grouped = named.groupBy("_plain", "_other", "_own").agg(
         F.min(F.struct("UniqueID", "LegalReference", *map(quote, keep))).alias("_first"),
         first_present("DateSale", "UniqueID").alias("DateSale"),
         first_present("_price", "UniqueID").alias("price"),
         F.count_distinct("_price").alias("prices"),
-        F.count_distinct("_parcel").alias("parcels"),
+        (one if single else F.count_distinct("_parcel")).alias("parcels"),
         F.count("*").alias("records"),
     )
+    grouped = grouped.filter("parcels = 1") if single else grouped
     kept = [F.col(f"_first.{quote(c)}").alias(c) for c in keep]
     return grouped.select("_first.UniqueID", "_first.LegalReference", "DateSale", "price", "prices", "parcels", "records", *kept)
 
 
 def single_property_deeds(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The deeds whose price is that of one parcel on one day."""
-    return deeds(clean, keep).filter("parcels = 1 AND DateSale IS NOT NULL AND price > 0")
+    return deeds(clean, keep, single=True).filter("DateSale IS NOT NULL AND price > 0")
 
 
 def _property_key() -> Column:
@@ -146,6 +152,7 @@ def assessment_ratios(clean: DataFrame) -> DataFrame:
     group = ["year", "TaxDistrict"]
     value = F.col("TotalValue").cast("double")
     sold = sold.select(F.year("DateSale").alias("year"), "TaxDistrict", value.alias("value"), "price", (value / F.col("price")).alias("ratio"))
+    sold = materialize(sold, "assessed-deeds")  # read for the medians and again for the distance from them
     medians = group_medians(sold, group, "ratio", "median_ratio")
     medians = medians.select(F.col("year").alias("_year"), F.col("TaxDistrict").alias("_district"), "median_ratio")
     joined = sold.join(medians, (F.col("year") == F.col("_year")) & F.col("TaxDistrict").eqNullSafe(F.col("_district")))

@@ -47,6 +47,23 @@ def test_deeds_take_the_first_present_values(spark):
     ]
 
 
+def test_deeds_of_one_parcel_are_found_in_one_grouping(spark):
+    """They are those with parcels = 1, for missing parcels and references and for repeated rows too."""
+    day = date(2015, 1, 4)
+    table = sales(
+        spark, (1, "P1", "a", day, "5"), (2, "p1", "A", day, "5"), (2, "p1", "A", day, "5"), (3, "P1", "b", day, "5"), (4, "P2", "B", day, "5"),
+        (5, None, "c", day, "5"), (6, "\u041c", "c", day, "5"), (7, "\u043c", "C", day, "5"), (8, None, "d", day, "5"), (9, "", None, day, "5"),
+        (10, "P1", None, None, None), (11, "\u041c", "e", day, "5"), (12, "M", "e", day, "5"),
+    )
+    columns = ["UniqueID", "LegalReference", "DateSale", "price", "parcels", "records", "TaxDistrict"]
+    found = plan.deeds(table, ["TaxDistrict"], single=True).select(columns)
+    counted = plan.deeds(table, ["TaxDistrict"]).filter("parcels = 1").select(columns)
+    assert sorted(r["UniqueID"] for r in found.collect()) == [1, 5, 9, 10]
+    assert found.exceptAll(counted).isEmpty() and counted.exceptAll(found).isEmpty()
+    exchanges = lambda df: df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges(found) == 1 < exchanges(counted)
+
+
 def test_price_index_of_hand_worked_pairs(spark):
     home, other = ("1 A ST", " TOWN"), ("2 B ST", " TOWN")
     table = sales(
@@ -90,6 +107,13 @@ def test_assessments_of_hand_worked_deeds(spark):
     ]
 
 
+def test_assessed_deeds_are_found_once(spark):
+    """The ratios are read for their medians and again for the spread; the sales behind them are not."""
+    found = plan.assessment_ratios(sales(spark, (1, "P1", "a", date(2014, 1, 1), "100", None, None, 50.0, None)))
+    shown = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "ratio" in shown and "LegalReference" not in shown
+
+
 def test_database_holds_what_its_inventory_says(spark, odd_dir):
     other = "SELECT 1 AS kept"
     spark.sql("CREATE DATABASE IF NOT EXISTS others")
