@@ -49,6 +49,8 @@ def load_new_files(lines: DataFrame, root: str, files_per_batch: int | None = No
             return
         number += 1
         _load(lines, root, number, write_once(new, f"{root}/files/batch={number}"))
+        if not files_per_batch:  # that took them all
+            return
 
 
 def append_to_tables(spark: SparkSession, raw: DataFrame, root: str, raw_table: str, quarantine_table: str) -> DataFrame:

@@ -153,3 +153,15 @@ def test_interrupted_loads_are_finished_once(spark, tmp_path):
     found = sorted((r["file_name"], r["UniqueID"]) for r in read_batches(spark, f"{root}/rows").collect())
     assert found == [("a", 1), ("b", 1), ("ccc", 3), ("dddd", 4)]
     assert read_batches(spark, f"{root}/rejects").count() == 4
+
+
+def test_all_files_are_listed_once(spark, tmp_path, monkeypatch):
+    """A load that takes every new file at once has none left to look for."""
+    looked, read = [], export_loading.read_batches
+    monkeypatch.setattr(export_loading, "read_batches", lambda *a: looked.append(a) or read(*a))
+    lines = spark.createDataFrame([("a", 1, "header"), ("a", 2, "cut,off"), ("b", 2, "cut,off")], "file_name string, line_no long, line string")
+    root = f"{workspace(spark)}/test-loads/{tmp_path.name}"
+    export_loading.load_new_files(lines, root)
+    assert len(looked) == 1 and read(spark, f"{root}/rejects").count() == 2
+    export_loading.load_new_files(lines, root)
+    assert len(looked) == 2 and list(committed_batches(spark, f"{root}/files")) == [1]
